@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import authority, cdc, decide, dims, graph, linkage, marts
-from ..sources import policy
+from ..operators import authority, cdc, context, decide, dims, events, graph, ledger, linkage, marts, quality
+from ..sources import policy, tables
 from .catalog import Lake
 
 # Histories, current state, dimensions -----------------------------------------------------------
@@ -266,3 +266,126 @@ def decision_dual_write(spark: SparkSession, root: str) -> DataFrame:
 def decision_record_assembly(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return decide.assemble_records(lake.decided, lake.decision_records_gold, lake.policy_clauses, lake.policy_source_sha)
+
+
+# Ledger -------------------------------------------------------------------------------------------
+
+
+def finalize_batch(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    out = ledger.finalize_batch(lake.raw("finalize_requests"), lake.adjudications_current, lake.decision_records_gold)
+    return out.select(*ledger.FINALIZE_COLUMNS)
+
+
+def work_queue(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return ledger.work_queue(lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship, lake.customer_heat_risk)
+
+
+def finalized_history(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return ledger.finalized_history(lake.adjudications_current, lake.claims_current)
+
+
+def decision_trail(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.decision_trail(Lake(spark, root).decision_records_typed)
+
+
+def outbox_relay_drain(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.outbox_relay_drain(Lake(spark, root).raw("outbox"))
+
+
+def record_drill_through(spark: SparkSession, root: str) -> DataFrame:
+    """Drill-through of every current claim id against the claims_current source."""
+    lake = Lake(spark, root)
+    out = ledger.drill_through("claims_current", lake.claims_current, lake.claims_current.select("claim_id"))
+    return out.select("source", "record_key", "found")
+
+
+# Events ---------------------------------------------------------------------------------------------
+
+
+def submitted_events_stream(spark: SparkSession, root: str) -> DataFrame:
+    return events.submitted_events(Lake(spark, root).raw("claim_changes")).drop("value")
+
+
+def submission_dedup(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return events.submission_dedup(lake.raw("claim_changes"), lake.adjudications_current)
+
+
+def adjudicated_event_routing(spark: SparkSession, root: str) -> DataFrame:
+    parsed = events.parse_adjudicated(Lake(spark, root).raw("outbox"))
+    return events.resolve_cases(events.case_rows(parsed))
+
+
+def replica_apply_parity(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    replica = events.replica_apply(lake.raw("adjudication_changes"), "adjudication_id")
+    return events.replica_parity(lake.adjudications_current, replica, "adjudication_id")
+
+
+def masked_fact_view(spark: SparkSession, root: str) -> DataFrame:
+    return events.masked_fact(Lake(spark, root).adjudication_fact, privileged=False)
+
+
+def claim_context_bundle(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return context.context_bundle(
+        lake.claims_current, lake.coils_latest_by_ship, lake.raw("mill_test_certs"), lake.customers_dim, lake.customer_heat_risk
+    )
+
+
+# Checks ---------------------------------------------------------------------------------------------
+
+
+def integrity_checks(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return quality.integrity_checks(
+        lake.raw("heats_coils"), lake.raw("mill_test_certs"), lake.raw("suppliers"), lake.customers_dim,
+        lake.defect_codes_dim, lake.claims_current, lake.adjudications_current, lake.coils_latest_by_ship,
+        lake.claims_history, lake.adjudications_history,
+        [lake.claims_current, lake.adjudications_current, lake.adjudication_fact, lake.decision_records_gold],
+    )
+
+
+def decision_record_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.decision_record_checks(Lake(spark, root).raw("decision_records"))
+
+
+def mart_checks(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    recon = marts.money_reconciliation(lake.adjudications_current, lake.adjudication_fact, lake.quality_kpis_daily)
+    return quality.mart_checks(lake.adjudications_current, lake.adjudication_fact, recon)
+
+
+def join_cardinality_checks(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    rels = [
+        ("adjudications_current->claims_current:claim_id", lake.adjudications_current, "claim_id", lake.claims_current, "claim_id"),
+        ("claims_current->coils_latest_upsert:coil_id", lake.claims_current, "coil_id", lake.coils_latest_upsert, "coil_id"),
+        ("claims_current->customers_dim:customer_id", lake.claims_current, "customer_id", lake.customers_dim, "customer_id"),
+        ("claims_current->defect_codes_dim:defect_code", lake.claims_current, "defect_code", lake.defect_codes_dim, "defect_code"),
+        ("mill_test_certs->coils_latest_upsert:coil_id", lake.raw("mill_test_certs"), "coil_id", lake.coils_latest_upsert, "coil_id"),
+        ("coils_latest_upsert->suppliers_dim:coating_supplier_id", lake.coils_latest_upsert, "coating_supplier_id", lake.suppliers_dim, "supplier_id"),
+        ("customer_heat_risk->customers_dim:customer_id", lake.customer_heat_risk, "customer_id", lake.customers_dim, "customer_id"),
+    ]
+    return quality.union_all([quality.cardinality_check(*r) for r in rels])
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    named = {name: lake.raw(name) for name in tables.RAW_TABLES}
+    named.update(
+        claims_current=lake.claims_current,
+        adjudications_current=lake.adjudications_current,
+        coils_latest_by_ship=lake.coils_latest_by_ship,
+        adjudication_fact=lake.adjudication_fact,
+    )
+    return quality.table_inventory(named)
+
+
+def materialization_profile(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    named = {name: lake.raw(name) for name in ["claim_changes", "adjudication_changes", "heats_coils", "mill_test_certs"]}
+    return quality.materialization_profile(named)
