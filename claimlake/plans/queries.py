@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import authority, cdc, context, decide, dims, events, graph, ledger, linkage, marts, quality
+from ..operators import authority, cdc, context, decide, dims, evaluate, events, graph, ledger, linkage, marts, quality
 from ..sources import policy, tables
 from .catalog import Lake
 
@@ -389,3 +389,66 @@ def materialization_profile(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     named = {name: lake.raw(name) for name in ["claim_changes", "adjudication_changes", "heats_coils", "mill_test_certs"]}
     return quality.materialization_profile(named)
+
+
+# Evaluation ---------------------------------------------------------------------------------------
+
+
+def _gold(lake: Lake) -> DataFrame:
+    return evaluate.gold_labels(lake.adjudications_history, lake.claims_history)
+
+
+def _scores(lake: Lake) -> DataFrame:
+    return evaluate.score_candidates(lake.raw("candidate_runs"), _gold(lake))
+
+
+def _summary(lake: Lake) -> DataFrame:
+    return evaluate.ablation_summary(_scores(lake), lake.raw("candidate_runs"))
+
+
+def gold_label_extraction(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(Lake(spark, root)).select(*evaluate.GOLD_COLUMNS)
+
+
+def stratum_labels(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.stratum_labels(_gold(Lake(spark, root)))
+
+
+def entity_safe_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.entity_safe_holdout(_gold(Lake(spark, root)))
+
+
+def candidate_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(Lake(spark, root))
+
+
+def ablation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _summary(Lake(spark, root))
+
+
+def paired_contingency(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.paired_contingency(_scores(Lake(spark, root)))
+
+
+def release_gate(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.release_gate(_summary(Lake(spark, root)))
+
+
+def bootstrap_gate(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.bootstrap_gate(_summary(Lake(spark, root)))
+
+
+def metric_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.metric_threshold_report(_summary(Lake(spark, root)))
+
+
+def one_claim_per_pattern(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.one_claim_per_pattern(Lake(spark, root).adjudications_current)
+
+
+def stratified_round_robin_sample(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.stratified_round_robin_sample(Lake(spark, root).adjudications_current)
+
+
+def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.dataset_fingerprint(_gold(Lake(spark, root)).select(*evaluate.GOLD_COLUMNS))
