@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import authority, cdc, context, decide, dims, evaluate, events, graph, ledger, linkage, marts, quality
+from ..operators import (
+    authority, cdc, context, decide, dims, evaluate, events, graph, ledger, linkage, marts, quality, retrieval,
+)
 from ..sources import policy, tables
 from .catalog import Lake
 
@@ -452,3 +454,60 @@ def stratified_round_robin_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.dataset_fingerprint(_gold(Lake(spark, root)).select(*evaluate.GOLD_COLUMNS))
+
+
+# Retrieval ------------------------------------------------------------------------------------------
+
+
+def clause_keyword_search(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    resolution = authority.policy_resolution(lake.claim_inputs)
+    return retrieval.clause_keyword_search(retrieval.keyword_queries(lake.claims_current, resolution), lake.policy_clauses)
+
+
+def _corpus(lake: Lake, previous: DataFrame | None = None) -> DataFrame:
+    inputs = retrieval.corpus_inputs(lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship)
+    return retrieval.refresh_corpus(inputs, previous)
+
+
+def _precedent_queries(lake: Lake) -> DataFrame:
+    q = lake.claims_current.filter(F.col("defect_narrative").isNotNull()).select(
+        "claim_id", "coil_id", F.regexp_replace("defect_narrative", "\u0000", "").alias("defect_narrative")
+    ).join(lake.coils_latest_by_ship.select("coil_id", "grade", "coating_class"), "coil_id", "left")
+    e = retrieval.embed_udf(F.col("defect_narrative"))
+    return q.withColumn("e", e).select("*", F.col("e.embedding").alias("embedding"), F.col("e.bands").alias("bands")).drop("e")
+
+
+def prior_claims_corpus_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus rebuild against no previously published corpus: every row is an insert."""
+    return _corpus(Lake(spark, root)).drop("bands")
+
+
+def precedent_dense_search(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return retrieval.dense_search(_precedent_queries(lake), _corpus(lake))
+
+
+def hybrid_precedent_fusion(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    queries, corpus = _precedent_queries(lake), _corpus(lake)
+    dense = retrieval.dense_search(queries, corpus, k=10)
+    keyword = retrieval.keyword_precedent_ranking(queries, corpus, retrieval.dense_candidates(queries, corpus), k=10)
+    return retrieval.rrf_fuse(dense, keyword)
+
+
+def baseline_replace_by_provenance(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the baseline adjudications by the rules adjudications decided now: every row of
+    provenance synthetic_reference_baseline is dropped, the new batch is upserted by key and
+    agent rows stay untouched."""
+    lake = Lake(spark, root)
+    plan = decide.dual_write_plan(lake.batch_adjudication, lake.adjudications_current.limit(0))
+    current = lake.adjudications_current
+    batch = plan.select(
+        F.concat(F.lit("ADJ-"), F.col("claim_id")).alias("adjudication_id"), "claim_id", "verdict", "disposition",
+        "approved_amount", "decision_status", F.lit("synthetic_reference_baseline").alias("data_provenance"),
+    )
+    for c in current.columns:
+        if c not in batch.columns:
+            batch = batch.withColumn(c, F.lit(None).cast(current.schema[c].dataType))
+    return events.replace_by_provenance(current, batch, "adjudication_id", "synthetic_reference_baseline")
