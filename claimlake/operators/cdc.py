@@ -64,7 +64,8 @@ def scd2_history(changes: DataFrame, key: str, seq: str = "_sort_by") -> DataFra
         .filter(F.col("_change_type").isin(*OPENING_CHANGES))
         .withColumn("__START_AT", F.col(seq))
     )
-    return versions.drop("__prev_seq", *CHANGE_COLUMNS)
+    payload = [x for x in changes.columns if x not in CHANGE_COLUMNS]
+    return versions.select(*payload, "__START_AT", "__END_AT")
 
 
 def current_state(changes: DataFrame, key: str, seq: str = "_sort_by") -> DataFrame:

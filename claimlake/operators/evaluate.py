@@ -302,7 +302,7 @@ def stratified_round_robin_sample(adjudications: DataFrame, n: int = 100) -> Dat
     """n claims across outcome strata in round-robin order; within a stratum claims are taken
     in SHA-256 order. ``row_number() <= n`` per stratum lets Spark cut each stratum to its
     first n rows before the shuffle, so a huge stratum never lands whole in one task."""
-    final = adjudications.filter(F.col("decision_status") == "FINAL")
+    final = adjudications.filter((F.col("decision_status") == "FINAL") & F.col("claim_id").isNotNull())
     per_claim = final.groupBy("claim_id").agg(F.min_by(F.col("disposition"), F.col("adjudication_id")).alias("d"))
     s = per_claim.select("claim_id", F.coalesce(F.col("d"), F.lit("UNKNOWN")).alias("stratum"), F.sha2("claim_id", 256).alias("h"))
     w = Window.partitionBy("stratum").orderBy("h", "claim_id")

@@ -511,3 +511,11 @@ def baseline_replace_by_provenance(spark: SparkSession, root: str) -> DataFrame:
         if c not in batch.columns:
             batch = batch.withColumn(c, F.lit(None).cast(current.schema[c].dataType))
     return events.replace_by_provenance(current, batch, "adjudication_id", "synthetic_reference_baseline")
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole refresh chain into a fresh folder under the shared folder."""
+    from ..session import run_path
+    from .refresh import nightly_refresh as run
+
+    return run(spark, root, run_path(spark, "nightly-refresh"))
