@@ -11,10 +11,15 @@ trigram sets: only narratives that collide in some band are compared exactly.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, LongType
 
 from ..functions.columns import jaccard, trigram_set
+from ..session import ensure_checkpoint_dir
 
 LOOKBACK_DAYS = 7
 MAX_CANDIDATES = 25
@@ -83,13 +88,32 @@ MINHASH_BANDS = 12
 MINHASH_ROWS = 8
 
 
+def minhash_signature(num_hashes: int, seed: int = 7):
+    """A vectorised MinHash: for every array of 64-bit gram hashes, the minimum of each of
+    ``num_hashes`` multiply-shift hash functions."""
+    rng = np.random.default_rng(seed)
+    a = (rng.integers(1, 2**63 - 1, size=num_hashes, dtype=np.int64).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
+    b = rng.integers(0, 2**63 - 1, size=num_hashes, dtype=np.int64).astype(np.uint64)
+
+    @pandas_udf(ArrayType(LongType()))
+    def signature(hashes: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for h in hashes:
+                v = np.asarray(h, dtype=np.int64).astype(np.uint64)
+                mixed = (v[:, None] * a[None, :] + b[None, :]) >> np.uint64(1)
+                out.append(mixed.min(axis=0).astype(np.int64))
+        return pd.Series(out)
+
+    return signature
+
+
 def near_duplicate_pairs(
     claims: DataFrame, threshold: float = SIMILARITY_THRESHOLD, bands: int = MINHASH_BANDS, rows: int = MINHASH_ROWS
 ) -> DataFrame:
     """All unordered claim pairs with narrative similarity ≥ ``threshold``, coil and date ignored.
 
-    Distinct narratives are signed once (MinHash over their trigram sets, one xxhash64 seed
-    per row), bucketed per band, and candidate narrative pairs are verified exactly. Claims
+    Distinct narratives are signed once (MinHash over their trigram sets), bucketed per band, and candidate narrative pairs are verified exactly. Claims
     sharing one identical narrative are paired directly from that narrative's claim list.
     """
     text = claims.filter(F.col("defect_narrative").isNotNull()).select(
@@ -97,16 +121,14 @@ def near_duplicate_pairs(
     )
     narratives = text.groupBy("nid").agg(F.first("defect_narrative").alias("t"))
     narratives = narratives.select("nid", trigram_set(F.col("t")).alias("grams")).filter(F.size("grams") > 0)
-    sig = narratives.select(
-        "nid",
-        "grams",
-        F.array(
-            *[
-                F.array_min(F.transform(F.col("grams"), lambda g, s=seed: F.xxhash64(g, F.lit(s))))
-                for seed in range(bands * rows)
-            ]
-        ).alias("mh"),
-    )
+    # Each gram is hashed from text once in the JVM; the per-row hash functions (multiply-shift
+    # over 64-bit integers) are applied to whole arrays with numpy in Arrow batches.
+    base = narratives.select("nid", "grams", F.transform(F.col("grams"), lambda g: F.xxhash64(g)).alias("h"))
+    sig = base.select("nid", "grams", minhash_signature(bands * rows)(F.col("h")).alias("mh"))
+    # The signatures feed the banding, the exact check and the identical-text pairs; a
+    # reliable checkpoint computes them once and cuts the lineage behind them.
+    ensure_checkpoint_dir(claims.sparkSession)
+    sig = sig.checkpoint()
     banded = sig.select(
         "nid",
         F.posexplode(
