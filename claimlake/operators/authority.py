@@ -56,7 +56,7 @@ def resolve_coil_policy(coils: DataFrame, specs: DataFrame, terms: DataFrame) ->
     in_force = F.filter(
         F.col("terms"), lambda t: (t["effective_from"] <= F.col("ship_date")) & (F.col("ship_date") < t["effective_to"])
     )
-    return with_terms.withColumn("warranty", F.element_at(in_force, 1)).drop("__pl", "__rg", "terms")
+    return with_terms.withColumn("warranty", F.try_element_at(in_force, F.lit(1))).drop("__pl", "__rg", "terms")
 
 
 def claim_inputs(claims: DataFrame, coil_policy: DataFrame) -> DataFrame:

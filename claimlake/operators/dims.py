@@ -51,10 +51,12 @@ def coils_latest_upsert(coils: DataFrame) -> DataFrame:
 
 
 def coils_latest_by_ship(coils: DataFrame) -> DataFrame:
-    """Analytics coil dimension: per coil the row with the latest ship date, then production date."""
+    """Analytics coil dimension: per coil the row with the latest ship date, then production date.
+    Rows tied on both are resolved by the greatest remaining row, so the choice is stable."""
     cols = [c for c in COIL_COLUMNS if c != "coil_id"]
+    row = F.struct(*[F.col(c) for c in cols])
     out = coils.groupBy("coil_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col("ship_date"), F.col("prod_date"))).alias("__r")
+        F.max_by(row, F.struct(F.col("ship_date"), F.col("prod_date"), row)).alias("__r")
     )
     return out.select("coil_id", *[F.col(f"__r.{c}").alias(c) for c in cols])
 

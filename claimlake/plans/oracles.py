@@ -11,5 +11,19 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+PUBLISHED = "{published}"
+
+
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name to DuckDB SQL. ``_published.sql`` holds shared CTEs of the published tables
+    (current state, dimensions, risk, the fact); a query opening with ``WITH {published}``
+    gets them spliced in."""
+    shared = "\n".join(
+        line for line in (SQL_DIR / "_published.sql").read_text().splitlines() if not line.startswith("--")
+    )
+    out = {}
+    for p in sorted(SQL_DIR.glob("*.sql")):
+        if p.stem.startswith("_"):
+            continue
+        out[p.stem] = p.read_text().replace(PUBLISHED, shared)
+    return out

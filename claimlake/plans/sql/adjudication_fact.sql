@@ -1,0 +1,3 @@
+-- One enriched row per current adjudication.
+WITH {published}
+SELECT * FROM fact
