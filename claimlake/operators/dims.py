@@ -72,7 +72,7 @@ def customers_dim(customers: DataFrame, validate: bool = True) -> DataFrame:
     kept = first_by(
         customers.withColumn("source_file", F.element_at(F.split(F.col("_source_file"), "/"), -1)),
         "customer_id",
-        [F.col("customer_name"), F.col("segment")],
+        [F.col("customer_name"), F.col("segment"), F.col("email"), F.col("source_file")],
         ["customer_name", "segment", "email", "source_file"],
     )
     return kept.select("customer_id", "customer_name", "segment", "email", "source_file")
