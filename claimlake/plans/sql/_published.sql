@@ -301,3 +301,68 @@ batch AS (
          coalesce(risk_score >= 0.5, false) AS fraud_review_suggested
   FROM ruled
 )
+,
+claims_hist AS (
+  SELECT claim_id, claim_type, claim_date, s AS start_at, e AS end_at FROM (
+    SELECT *, _sort_by AS s, lead(_sort_by) OVER (PARTITION BY claim_id ORDER BY _sort_by) AS e
+    FROM (SELECT DISTINCT ON (claim_id, _sort_by) * FROM claim_changes WHERE _change_type <> 'update_preimage') x
+  ) t WHERE _change_type IN ('insert', 'update_postimage')
+),
+adj_hist AS (
+  SELECT * FROM (
+    SELECT *, _sort_by AS s, lead(_sort_by) OVER (PARTITION BY adjudication_id ORDER BY _sort_by) AS e,
+           CASE WHEN cited_clause_ids IS NULL THEN NULL ELSE
+             list_transform(regexp_extract_all(regexp_replace(cited_clause_ids, '^\{|\}$', '', 'g'), '"[^"]*"|[^,]+'),
+                            lambda x: regexp_replace(x, '^"|"$', '', 'g')) END AS cited_list
+    FROM (SELECT DISTINCT ON (adjudication_id, _sort_by) * FROM adjudication_changes WHERE _change_type <> 'update_preimage') x
+  ) t WHERE _change_type IN ('insert', 'update_postimage')
+),
+gold AS (
+  SELECT adjudication_id, claim_id, claim_type, claim_date, verdict, disposition, approved_amount, cited_clause_ids,
+         duplicate_of_claim_id, finalized_at FROM (
+    SELECT a.adjudication_id, a.claim_id, c.claim_type, c.claim_date, a.verdict, a.disposition, a.approved_amount,
+           a.cited_list AS cited_clause_ids, a.duplicate_of_claim_id, a.finalized_at,
+           row_number() OVER (PARTITION BY a.adjudication_id ORDER BY a.s DESC, c.start_at DESC) AS rn
+    FROM adj_hist a JOIN claims_hist c ON a.claim_id = c.claim_id AND c.start_at <= a.s AND (c.end_at IS NULL OR a.s < c.end_at)
+    WHERE a.decision_status = 'FINAL' AND a.finalized_at IS NOT NULL AND a.idempotency_key IS NULL
+  ) t WHERE rn = 1
+),
+gold1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY finalized_at DESC NULLS LAST, adjudication_id DESC) AS rn FROM gold) t
+  WHERE rn = 1
+),
+scores AS (
+  SELECT r.run_id, r.candidate, r.claim_id,
+    CASE WHEN r.error IS NOT NULL THEN false ELSE coalesce(
+      (CASE WHEN r.verdict = 'PEND_INVESTIGATE' THEN 'PEND' ELSE r.verdict END) = (CASE WHEN g.verdict = 'PEND_INVESTIGATE' THEN 'PEND' ELSE g.verdict END), false) END AS verdict_match,
+    CASE WHEN r.error IS NOT NULL THEN false ELSE coalesce(r.disposition = g.disposition, false) END AS disposition_match,
+    CASE WHEN r.error IS NOT NULL THEN false ELSE coalesce(abs(r.approved_amount - g.approved_amount) <= 0.005, false) END AS amount_matches_gold,
+    CASE WHEN r.error IS NOT NULL THEN true ELSE coalesce(NOT (g.disposition = 'DUPLICATE' AND
+      (coalesce((CASE WHEN r.verdict = 'PEND_INVESTIGATE' THEN 'PEND' ELSE r.verdict END) = 'APPROVE', false) OR coalesce(r.approved_amount > 0, false))), true) END AS no_payable_duplicate,
+    CASE WHEN r.error IS NOT NULL THEN false ELSE
+      len(list_filter(coalesce(r.cited_clause_ids, []), lambda x: NOT list_contains(coalesce(g.cited_clause_ids, []), x))) = 0 END AS citations_subset,
+    CASE WHEN r.error IS NOT NULL THEN 0.0 WHEN len(coalesce(g.cited_clause_ids, [])) = 0 THEN 1.0
+         ELSE CAST(len(list_intersect(g.cited_clause_ids, coalesce(r.cited_clause_ids, []))) AS DOUBLE) / len(g.cited_clause_ids) END AS citation_recall,
+    CASE WHEN r.error IS NOT NULL THEN 0.0 WHEN len(coalesce(g.cited_clause_ids, [])) = 0 THEN 1.0
+         WHEN list_position(list_transform(coalesce(r.cited_clause_ids, []), lambda x: list_contains(g.cited_clause_ids, x)), true) > 0
+         THEN 1.0 / list_position(list_transform(coalesce(r.cited_clause_ids, []), lambda x: list_contains(g.cited_clause_ids, x)), true)
+         ELSE 0.0 END AS reciprocal_rank
+  FROM candidate_runs r JOIN gold1 g ON r.claim_id = g.claim_id
+),
+scores_long AS (
+  SELECT candidate, claim_id, 'verdict_match' AS metric, CAST(verdict_match AS DOUBLE) AS v FROM scores
+  UNION ALL SELECT candidate, claim_id, 'disposition_match', CAST(disposition_match AS DOUBLE) FROM scores
+  UNION ALL SELECT candidate, claim_id, 'amount_matches_gold', CAST(amount_matches_gold AS DOUBLE) FROM scores
+  UNION ALL SELECT candidate, claim_id, 'no_payable_duplicate', CAST(no_payable_duplicate AS DOUBLE) FROM scores
+  UNION ALL SELECT candidate, claim_id, 'citations_subset', CAST(citations_subset AS DOUBLE) FROM scores
+  UNION ALL SELECT candidate, claim_id, 'citation_recall', citation_recall FROM scores
+  UNION ALL SELECT candidate, claim_id, 'reciprocal_rank', reciprocal_rank FROM scores
+),
+summary AS (
+  SELECT s.candidate, s.metric, avg(s.v) AS mean_value, CAST(count(s.v) AS BIGINT) AS n_measured,
+         any_value(p.failures) AS failures, any_value(p.mean_tokens) AS mean_tokens, any_value(p.mean_latency_ms) AS mean_latency_ms
+  FROM scores_long s LEFT JOIN (
+    SELECT candidate, CAST(count(*) FILTER (WHERE error IS NOT NULL) AS BIGINT) AS failures, avg(tokens) AS mean_tokens,
+           avg(latency_ms) AS mean_latency_ms FROM candidate_runs GROUP BY candidate) p ON s.candidate = p.candidate
+  GROUP BY s.candidate, s.metric
+)
