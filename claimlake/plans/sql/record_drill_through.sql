@@ -1,0 +1,3 @@
+-- Drill-through of every current claim id against the claims_current source.
+WITH {published}
+SELECT 'claims_current' AS source, claim_id AS record_key, true AS found FROM claims_cur
