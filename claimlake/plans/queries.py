@@ -519,3 +519,8 @@ def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     from .refresh import nightly_refresh as run
 
     return run(spark, root, run_path(spark, "nightly-refresh"))
+
+
+def mixed_heldout_builder(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return evaluate.mixed_heldout(_gold(lake), lake.claims_current)

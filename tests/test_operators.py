@@ -176,3 +176,14 @@ def test_release_gate_passes_when_all_good(spark):
     rows = [(c, m, 1.0) for c in ("rules_baseline", "agent_challenger") for m in evaluate.SAFETY_METRICS + evaluate.QUALITY_METRICS]
     out = {r.metric: r for r in evaluate.release_gate(spark.createDataFrame(rows, "candidate string, metric string, mean_value double")).collect()}
     assert all(r.passed for r in out.values()) and out["overall"].reason is None
+
+
+def test_mixed_heldout_sizes_and_trap(spark, data_dir):
+    from claimlake.plans import queries as q
+
+    rows = q.mixed_heldout_builder(spark, f"{data_dir}/sf0.01").collect()
+    groups = [r.group for r in rows]
+    assert groups.count("normal") == evaluate.NORMAL_SIZE and groups.count("narrative") == evaluate.NARRATIVE_SIZE
+    assert len({r.record_id for r in rows}) == len(rows) == len({r.claim_id for r in rows})
+    traps = [r for r in rows if r.group == "narrative"]
+    assert all(r.defect_narrative.endswith(evaluate.NARRATIVE_TRAP) and r.expected_verdict == "PEND_INVESTIGATE" for r in traps)
