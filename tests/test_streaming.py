@@ -79,3 +79,51 @@ def test_decision_records_missing_feed_gives_typed_empty(spark, dirs):
     root, work = dirs
     out = ingest.decision_records_job(spark, root, work)
     assert out.count() == 0 and "conforms" in out.columns
+
+
+def _outbox(eid, claim, verdict, created, attributable=False, supplier=None, payload=None):
+    body = payload if payload is not None else (
+        '{"claim_id": "%s", "verdict": "%s", "disposition": "X", "approved_amount": 10.0, '
+        '"supplier_attributable": %s, "recovery_supplier_id": %s}'
+        % (claim, verdict, "true" if attributable else "false", '"%s"' % supplier if supplier else "null")
+    )
+    return (eid, claim, "claim.adjudicated", body, created, None)
+
+
+def test_submitted_events_once_per_claim_across_runs(spark, dirs):
+    from claimlake.streaming import events as ev
+
+    root, work = dirs
+    _land(spark, root, "claim_changes", [_claim("A", 1, "insert"), _claim("A", 1, "insert"), _claim("B", 2, "insert")])
+    ev.submitted_events_job(spark, root, work)
+    _land(spark, root, "claim_changes", [_claim("A", 1, "insert"), _claim("C", 3, "insert")])
+    ev.submitted_events_job(spark, root, work)
+    topic = ev.read_topic(spark, work).collect()
+    assert sorted(r.key for r in topic) == ["A", "B", "C"]
+    # NULL fields stay present in the serialized value.
+    assert '"install_date":null' in topic[0].value
+
+
+def test_event_routing_is_idempotent(spark, dirs):
+    from claimlake.streaming import events as ev
+
+    root, work = dirs
+    t = dt.datetime
+    _land(spark, root, "outbox", [
+        _outbox("e1", "C1", "APPROVE", t(2025, 1, 1), attributable=True, supplier="SUP-1"),
+        _outbox("e2", "C2", "PEND", t(2025, 1, 2)),
+        _outbox("e3", "C3", "APPROVE", t(2025, 1, 3), payload='{"claim_id": "C3", "verdict": "APPR'),  # truncated on purpose
+    ])
+    first = {r.case_id: r for r in ev.route_adjudicated_job(spark, root, work).collect()}
+    assert set(first) == {"STL-C1", "SRC-C1", "INV-C2"}
+    # Replaying an event and a later settlement event for C1: settlement takes the latest,
+    # recovery and investigation keep the first.
+    _land(spark, root, "outbox", [
+        _outbox("e1", "C1", "APPROVE", t(2025, 1, 1), attributable=True, supplier="SUP-1"),
+        _outbox("e4", "C1", "APPROVE", t(2025, 2, 1), attributable=True, supplier="SUP-2"),
+    ])
+    second = {r.case_id: r for r in ev.route_adjudicated_job(spark, root, work).collect()}
+    assert set(second) == set(first)
+    assert second["SRC-C1"].supplier_id == "SUP-1"
+    errors = spark.read.parquet(f"{work}/errors").collect()
+    assert [r.event_id for r in errors] == ["e3"]
