@@ -180,3 +180,12 @@ def reconcile_plan(documents: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return both.select("table_name", "row_key", action.alias("action"))
+
+
+def apply_reconcile(existing: DataFrame, latest_rows: DataFrame, key: list[str]) -> DataFrame:
+    """Upsert the latest document's rows into a parameter table, then reconcile to source:
+    rows whose ``source_sha256`` is not the latest document's are deleted. Keys in both take
+    the latest row; keys only in ``existing`` survive the upsert but fall to the reconcile."""
+    latest_sha = latest_rows.select(F.col("source_sha256").alias("__sha")).distinct()
+    upserted = existing.join(latest_rows.select(*key), key, "left_anti").unionByName(latest_rows.select(*existing.columns))
+    return upserted.join(latest_sha, F.col("source_sha256") == F.col("__sha"), "left_semi")
