@@ -471,11 +471,15 @@ def _corpus(lake: Lake, previous: DataFrame | None = None) -> DataFrame:
 
 
 def _precedent_queries(lake: Lake) -> DataFrame:
+    """Current claims with a narrative as search queries, keyed by the narrative hash."""
     q = lake.claims_current.filter(F.col("defect_narrative").isNotNull()).select(
         "claim_id", "coil_id", F.regexp_replace("defect_narrative", "\u0000", "").alias("defect_narrative")
     ).join(lake.coils_latest_by_ship.select("coil_id", "grade", "coating_class"), "coil_id", "left")
-    e = retrieval.embed_udf(F.col("defect_narrative"))
-    return q.withColumn("e", e).select("*", F.col("e.embedding").alias("embedding"), F.col("e.bands").alias("bands")).drop("e")
+    return q.withColumn("nid", F.sha2("defect_narrative", 256))
+
+
+def _corpus_claims(corpus: DataFrame) -> DataFrame:
+    return corpus.select("claim_id", "coil_id", "grade", "coating_class", "defect_narrative", F.col("narrative_sha256").alias("nid"))
 
 
 def prior_claims_corpus_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -485,14 +489,16 @@ def prior_claims_corpus_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def precedent_dense_search(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return retrieval.dense_search(_precedent_queries(lake), _corpus(lake))
+    corpus = retrieval.corpus_inputs(lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship)
+    return retrieval.dense_search(_precedent_queries(lake), _corpus_claims(corpus))
 
 
 def hybrid_precedent_fusion(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    queries, corpus = _precedent_queries(lake), _corpus(lake)
+    corpus = _corpus_claims(retrieval.corpus_inputs(lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship))
+    queries = _precedent_queries(lake)
     dense = retrieval.dense_search(queries, corpus, k=10)
-    keyword = retrieval.keyword_precedent_ranking(queries, corpus, retrieval.dense_candidates(queries, corpus), k=10)
+    keyword = retrieval.keyword_precedent_ranking(queries, corpus, k=10)
     return retrieval.rrf_fuse(dense, keyword)
 
 

@@ -225,3 +225,19 @@ def test_finalization_outputs(spark, data_dir, tmp_path):
     ledger.write_finalization(outs, str(tmp_path), "b1")
     ledger.write_finalization(outs, str(tmp_path), "b1")
     assert spark.read.parquet(str(tmp_path / "outbox")).count() == n
+
+
+def test_dense_search_copies_match_brute_force(spark):
+    # Invented narratives for the test: one text shared by many claims over few coils.
+    text = "zinc coating flaked along the coil edge after storage"
+    corpus_rows = [(f"P{i:03d}", f"K{i % 4}", "G", "Z", text) for i in range(40)]
+    query_rows = [("P005", "K1", "G", "Z", text), ("Q1", "K0", "G", "Z", text), ("Q2", "K9", "G", "Z", text)]
+    ddl = "claim_id string, coil_id string, grade string, coating_class string, defect_narrative string"
+    corpus = spark.createDataFrame(corpus_rows, ddl).withColumn("nid", F.sha2("defect_narrative", 256))
+    queries = spark.createDataFrame(query_rows, ddl).withColumn("nid", F.sha2("defect_narrative", 256))
+    got = {}
+    for r in retrieval.dense_search(queries, corpus, k=5).collect():
+        got.setdefault(r.claim_id, []).append((r.rank_no, r.precedent_claim_id))
+    for qid, qcoil, *_ in query_rows:
+        want = sorted(c for c, coil, *_ in corpus_rows if c != qid and coil != qcoil)[:5]
+        assert [p for _, p in sorted(got[qid])] == want
