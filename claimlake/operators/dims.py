@@ -34,7 +34,7 @@ def first_by(df: DataFrame, key: str, order: list[Column], cols: list[str] | Non
 def coil_expectations() -> dict[str, Column]:
     return {
         "coil_id_not_null": F.col("coil_id").isNotNull(),
-        "prod_not_after_ship": ~(F.col("prod_date") > F.col("ship_date")),
+        "prod_not_after_ship": F.coalesce(~(F.col("prod_date") > F.col("ship_date")), F.lit(True)),
         "unit_price_positive": F.col("unit_price") > 0,
         "shipped_tonnage_positive": F.col("shipped_tonnage") > 0,
     }

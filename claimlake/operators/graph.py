@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from ..session import ensure_checkpoint_dir
 
@@ -58,9 +61,15 @@ def connected_components(
     for _ in range(max_rounds):
         value_label = members.join(labels, "claim_id").groupBy("value").agg(F.min("label").alias("vlabel"))
         proposed = members.join(value_label, "value").groupBy("claim_id").agg(F.min("vlabel").alias("proposed"))
+        stepped = labels.join(proposed, "claim_id", "left").select(
+            "claim_id", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: a node also takes the label its label node holds, so long chains
+        # collapse in logarithmically many rounds instead of one hop per round.
+        hop = stepped.select(F.col("claim_id").alias("__n"), F.col("label").alias("__hop"))
         updated = (
-            labels.join(proposed, "claim_id", "left")
-            .select("claim_id", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"))
+            stepped.join(hop, F.col("label") == F.col("__n"), "left")
+            .select("claim_id", F.least(F.col("label"), F.coalesce(F.col("__hop"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "claim_id").filter(F.col("label") != F.col("old"))
@@ -88,6 +97,13 @@ def heat_clusters(claims: DataFrame, coils: DataFrame) -> DataFrame:
     return members, clusters
 
 
+@pandas_udf(StringType())
+def two_decimals(values: pd.Series) -> pd.Series:
+    """A double as text with two decimals, rounded the way the binary value rounds (0.625 is
+    exactly representable and goes to the even 0.62). Runs on cluster rows only."""
+    return values.map(lambda v: None if pd.isna(v) else f"{v:.2f}")
+
+
 def score_clusters(clusters: DataFrame) -> DataFrame:
     """Concentration risk of each cluster: min(1, 1.5 × (1 − customers/claims)), 4 decimals
     half-up, computed in exact decimals; high risk needs the score and a minimum size."""
@@ -95,12 +111,12 @@ def score_clusters(clusters: DataFrame) -> DataFrame:
         F.lit(2) * F.col("cluster_size")
     ).cast("decimal(38,18)")
     score = F.least(F.lit(1.0), F.round(exact, 4).cast("double"))
-    concentration = (F.lit(1.0) - F.col("n_customers").cast("double") / F.col("cluster_size")).cast("double")
+    concentration = F.lit(1.0) - F.col("n_customers").cast("double") / F.col("cluster_size").cast("double")
     scored = (
         clusters.withColumn("risk_score", score)
         .withColumn("repeat_customers", F.col("n_customers") < F.col("cluster_size"))
         .withColumn("high_risk", (F.col("risk_score") >= HIGH_RISK_SCORE) & (F.col("cluster_size") >= HIGH_RISK_MIN_CLAIMS))
-        .withColumn("__conc", F.format_number(F.round(concentration.cast("decimal(38,18)"), 2), 2))
+        .withColumn("__conc", two_decimals(concentration))
     )
     reason = F.format_string(
         "Fraud cluster: %d %s from %d %s on heat %s (concentration %s).",
@@ -109,7 +125,7 @@ def score_clusters(clusters: DataFrame) -> DataFrame:
         F.col("n_customers"),
         F.when(F.col("n_customers") == 1, "customer").otherwise("customers"),
         F.col("heat_no"),
-        F.regexp_replace(F.col("__conc"), ",", ""),
+        F.col("__conc"),
     )
     return scored.withColumn("risk_reason", F.when(F.col("high_risk"), reason)).drop("__conc")
 

@@ -32,6 +32,6 @@ SELECT p.customer_id, s.heat_no, s.cluster_id, s.cluster_size, s.n_customers, s.
          printf('Fraud cluster: %d %s from %d %s on heat %s (concentration %s).',
                 s.cluster_size, CASE WHEN s.cluster_size = 1 THEN 'claim' ELSE 'claims' END,
                 s.n_customers, CASE WHEN s.n_customers = 1 THEN 'customer' ELSE 'customers' END,
-                s.heat_no, CAST(CAST(round(1 - CAST(s.n_customers AS DECIMAL(38, 18)) / s.cluster_size, 2) AS DECIMAL(10, 2)) AS VARCHAR))
+                s.heat_no, printf('%.2f', 1.0 - CAST(s.n_customers AS DOUBLE) / CAST(s.cluster_size AS DOUBLE)))
        END AS risk_reason
 FROM (SELECT DISTINCT customer_id, heat_no FROM m WHERE customer_id IS NOT NULL) p JOIN s USING (heat_no)
