@@ -95,3 +95,35 @@ def latest_by(df, keys: list[str], order: list[Column]):
 
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+
+
+def vector_text(v: Column) -> Column:
+    """A float vector as the text literal ``[f1,f2,...]`` with 8 significant digits."""
+    return F.concat(F.lit("["), F.array_join(F.transform(v, lambda x: F.format_string("%.8g", x)), ","), F.lit("]"))
+
+
+def text_vector(t: Column, dim: int | None = None) -> Column:
+    """Parse a ``[f1,f2,...]`` literal into ``array<float>``; NULL when the dimension differs."""
+    arr = F.from_json(t, "array<float>")
+    return arr if dim is None else F.when(F.size(arr) == dim, arr)
+
+
+def l2_normalize(v: Column) -> Column:
+    """Unit-length vector; the zero vector stays zero."""
+    norm = F.sqrt(F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
+    return F.when(norm == 0, v).otherwise(F.transform(v, lambda x: (x / norm).cast("float")))
+
+
+def disposition_class(disposition: Column) -> Column:
+    """Verdict class a disposition implies: CREDIT/REWORK/REPLACEMENT approve, DUPLICATE and
+    DENY deny, PEND_INVESTIGATE pends."""
+    return (
+        F.when(disposition.isin("CREDIT", "REWORK", "REPLACEMENT"), F.lit("APPROVE"))
+        .when(disposition.isin("DUPLICATE", "DENY"), F.lit("DENY"))
+        .when(disposition == "PEND_INVESTIGATE", F.lit("PEND"))
+    )
+
+
+def approval_subchoice(disposition: Column) -> Column:
+    """The remedy chosen within an approval; NULL for every other class."""
+    return F.when(disposition_class(disposition) == "APPROVE", disposition)

@@ -222,3 +222,17 @@ def materialization_profile(named: dict[str, DataFrame]) -> DataFrame:
             for name, df in named.items()
         ]
     )
+
+
+class AmbiguityError(ValueError):
+    """A key maps to more than one value where exactly one is required."""
+
+
+def guard_single_value(df: DataFrame, key: str, value: str, what: str = "mapping") -> DataFrame:
+    """Fail when any ``key`` maps to more than one distinct non-NULL ``value`` (for example a
+    claim reaching two heats through its coil); otherwise return the distinct pairs."""
+    pairs = df.select(key, value).filter(F.col(value).isNotNull()).distinct()
+    bad = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).limit(5).collect()
+    if bad:
+        raise AmbiguityError(f"{what}: {len(bad)}+ keys with several values, e.g. {bad[0][key]}")
+    return pairs

@@ -110,3 +110,17 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
 def _is_local_file(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     return "://" not in local and os.path.isfile(local)
+
+
+def read_landed(spark: SparkSession, path: str, schema: StructType, required_key: str | None = None) -> DataFrame:
+    """Batch read of a landing folder with the file each row came from in ``_source_file``
+    (from the file-source metadata column), failing when a required key is NULL."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.schema(schema).parquet(path)
+    df = df.select(*[F.col(c) for c in schema.fieldNames() if c != "_source_file"], F.col("_metadata.file_path").alias("_source_file"))
+    if required_key:
+        bad = df.filter(F.col(required_key).isNull()).limit(1).count()
+        if bad:
+            raise ValueError(f"{path}: rows with NULL {required_key}")
+    return df

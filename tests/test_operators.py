@@ -276,3 +276,34 @@ def test_corpus_refresh_reuses_only_unchanged_vectors(spark):
     assert out["A"].action == "unchanged"
     gone = retrieval.corpus_deletes(retrieval.refresh_corpus(inputs, prev), prev).collect()
     assert [r.claim_id for r in gone] == ["D"]
+
+
+def test_small_helpers(spark, tmp_path):
+    from claimlake.functions.columns import approval_subchoice, disposition_class, l2_normalize, text_vector, vector_text
+    from claimlake.operators import ledger, quality
+    from claimlake.sources.tables import read_landed, schema_of
+
+    df = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],)], "v array<float>")
+    rows = df.select(vector_text(l2_normalize(F.col("v"))).alias("t")).collect()
+    assert [r.t for r in rows] == ["[0.60000002,0.80000001]", "[0.0000000,0.0000000]"]
+    back = df.select(text_vector(vector_text(F.col("v")), 2).alias("a"), text_vector(vector_text(F.col("v")), 3).alias("b")).first()
+    assert list(back.a) == [3.0, 4.0] and back.b is None
+
+    d = spark.createDataFrame([("REWORK",), ("DUPLICATE",), ("PEND_INVESTIGATE",), (None,)], "d string")
+    got = [(r[0], r[1]) for r in d.select(disposition_class(F.col("d")), approval_subchoice(F.col("d"))).collect()]
+    assert got == [("APPROVE", "REWORK"), ("DENY", None), ("PEND", None), (None, None)]
+
+    pairs = spark.createDataFrame([("C1", "H1"), ("C1", "H1"), ("C2", "H2"), ("C3", None)], "claim_id string, heat_no string")
+    assert quality.guard_single_value(pairs, "claim_id", "heat_no").count() == 2
+    with pytest.raises(quality.AmbiguityError):
+        quality.guard_single_value(pairs.union(spark.createDataFrame([("C1", "H9")], pairs.schema)), "claim_id", "heat_no")
+
+    adj = spark.createDataFrame(
+        [("A1", "C1", "FINAL", dt.datetime(2025, 3, 1)), ("A2", "C1", "RECOMMENDED", None), ("A3", "C1", "RECOMMENDED", dt.datetime(2025, 1, 1))],
+        "adjudication_id string, claim_id string, decision_status string, recommended_at timestamp")
+    assert ledger.preferred_adjudication(adj).first().adjudication_id == "A3"
+
+    landing = str(tmp_path / "customers")
+    spark.createDataFrame([("CUST-1", "N", None, "s", "x", dt.datetime(2025, 1, 1))], schema_of("customers")).write.parquet(landing)
+    read = read_landed(spark, landing, schema_of("customers"), "customer_id").first()
+    assert read._source_file.endswith(".parquet") and read._source_file.startswith("file:")
