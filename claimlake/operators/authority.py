@@ -27,6 +27,7 @@ WARRANTY = "coating_warranty"
 POLICY_ROW_LIMIT = 100_000
 
 
+
 def resolve_coil_policy(coils: DataFrame, specs: DataFrame, terms: DataFrame) -> DataFrame:
     """Per coil: the governing spec row and the warranty term in force at ship date.
 

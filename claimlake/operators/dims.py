@@ -157,6 +157,15 @@ def decision_records_gold(records: DataFrame, validate: bool = True) -> DataFram
     return typed.select(*GOLD_COLUMNS)
 
 
+# Decision-record fields the adjudication fact reads.
+FACT_RECORD_COLUMNS = [
+    "adjudication_id", "record_version", "created_at", "idempotency_key", "flags_t", "over_claim_flag",
+    "duplicate_flag", "conforms", "warranty_covered", "recommended_verdict", "recommended_disposition",
+    "approved_amount", "agent_model_name", "prompt_version", "schema_version", "cited_clause_ids",
+    "authorities_source_sha256",
+]
+
+
 def latest_decision_record(typed_records: DataFrame) -> DataFrame:
     """Per adjudication the record with the highest version, then created_at, then idempotency key."""
     cols = [c for c in typed_records.columns if c != "adjudication_id"]

@@ -36,6 +36,16 @@ class Lake:
     def claims_current(self) -> DataFrame:
         return cdc.claims_current(self.raw("claim_changes"))
 
+    def claims_current_of(self, columns: list[str]) -> DataFrame:
+        """Current claims with only ``columns``: pruning before the per-key reduction keeps
+        long narratives out of the shuffle when a consumer does not read them."""
+        keep = ["claim_id", *[c for c in columns if c != "claim_id"], "_change_type", "_sort_by"]
+        return cdc.claims_current(self.raw("claim_changes").select(*keep))
+
+    def adjudications_current_of(self, columns: list[str]) -> DataFrame:
+        keep = ["adjudication_id", *[c for c in columns if c != "adjudication_id"], "_change_type", "_sort_by"]
+        return cdc.adjudications_current(self.raw("adjudication_changes").select(*keep))
+
     @cached_property
     def adjudications_history(self) -> DataFrame:
         return cdc.adjudications_history(self.raw("adjudication_changes"))
@@ -77,7 +87,8 @@ class Lake:
 
     @cached_property
     def latest_decision_records(self) -> DataFrame:
-        return dims.latest_decision_record(self.decision_records_typed)
+        """Latest record per adjudication with the fields the fact reads."""
+        return dims.latest_decision_record(self.decision_records_typed.select(*dims.FACT_RECORD_COLUMNS))
 
     # Policy ------------------------------------------------------------------------------------
 
@@ -104,15 +115,20 @@ class Lake:
 
     # Risk and the fact ---------------------------------------------------------------------------
 
+    def risk_from(self, claims: DataFrame) -> DataFrame:
+        return graph.customer_heat_risk(claims, self.coils_latest_upsert)
+
     @cached_property
     def customer_heat_risk(self) -> DataFrame:
-        return graph.customer_heat_risk(self.claims_current, self.coils_latest_upsert)
+        """Risk over the same pruned current-claims plan the fact reads, so a plan holding
+        both computes and shuffles current claims once (the exchange is reused)."""
+        return self.risk_from(self.claims_current_of(fact.CLAIM_COLUMNS))
 
     @cached_property
     def adjudication_fact(self) -> DataFrame:
         return fact.build_fact(
-            self.adjudications_current,
-            self.claims_current,
+            self.adjudications_current_of(fact.ADJUDICATION_COLUMNS),
+            self.claims_current_of(fact.CLAIM_COLUMNS),
             self.coils_latest_by_ship,
             self.customers_dim,
             self.defect_codes_dim,
@@ -154,6 +170,9 @@ class Lake:
 
     @cached_property
     def claim_inputs(self) -> DataFrame:
+        """Current claims with coil, governing policy and certificate. The full current-claims
+        plan is shared with duplicate linkage, so Spark computes and shuffles it once and
+        reuses the exchange."""
         base = authority.claim_inputs(self.claims_current, self.coil_policy)
         return authority.with_certificates(base, self.raw("mill_test_certs"))
 
@@ -163,7 +182,8 @@ class Lake:
 
     @cached_property
     def decided(self) -> DataFrame:
-        dinputs = decide.decision_inputs(self.claim_inputs, self.duplicate_linkage, self.customer_heat_risk)
+        risk = self.risk_from(self.claims_current)
+        dinputs = decide.decision_inputs(self.claim_inputs, self.duplicate_linkage, risk)
         return decide.decide(dinputs)
 
     @cached_property
