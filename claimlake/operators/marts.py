@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import safe_ratio
-from .metrics import definitions, metrics
+from .metrics import (
+    duplicate_blocked, in_spec_denial, is_approve, is_deny, is_pend, metrics, over_claim_reduced, reduction,
+    warranty_exclusion,
+)
 
 MONEY_SUM = "decimal(28,2)"
 TONNAGE_SUM = "decimal(22,3)"
@@ -30,31 +33,26 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank_no"
 
 
 def quality_kpis_daily(fact: DataFrame) -> DataFrame:
-    d = definitions()
-    IS_APPROVE, IS_DENY, IS_PEND = d["IS_APPROVE"], d["IS_DENY"], d["IS_PEND"]
-    IN_SPEC_DENIAL, WARRANTY_EXCLUSION = d["IN_SPEC_DENIAL"], d["WARRANTY_EXCLUSION"]
-    DUPLICATE_BLOCKED, OVER_CLAIM_REDUCED, REDUCTION = d["DUPLICATE_BLOCKED"], d["OVER_CLAIM_REDUCED"], d["REDUCTION"]
     keys = ["claim_date", "claim_type", "region", "product", "verdict", "disposition"]
     return fact.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("claim_throughput"),
-        F.count_if(IS_APPROVE).cast("bigint").alias("approval_count"),
-        F.count_if(IS_DENY).cast("bigint").alias("denial_count"),
-        F.count_if(IS_PEND).cast("bigint").alias("pend_count"),
-        safe_ratio(F.count_if(IS_APPROVE), F.count(F.lit(1))).alias("approval_rate"),
-        safe_ratio(F.count_if(IS_DENY), F.count(F.lit(1))).alias("denial_rate"),
-        safe_ratio(F.count_if(IS_PEND), F.count(F.lit(1))).alias("pend_rate"),
+        F.count_if(is_approve()).cast("bigint").alias("approval_count"),
+        F.count_if(is_deny()).cast("bigint").alias("denial_count"),
+        F.count_if(is_pend()).cast("bigint").alias("pend_count"),
+        safe_ratio(F.count_if(is_approve()), F.count(F.lit(1))).alias("approval_rate"),
+        safe_ratio(F.count_if(is_deny()), F.count(F.lit(1))).alias("denial_rate"),
+        safe_ratio(F.count_if(is_pend()), F.count(F.lit(1))).alias("pend_rate"),
         F.sum("claimed_amount").cast(MONEY_SUM).alias("claimed_amount"),
         F.sum("approved_amount").cast(MONEY_SUM).alias("approved_amount"),
-        _zero_sum(F.col("claimed_amount"), IN_SPEC_DENIAL).alias("in_spec_denial_amount"),
-        _zero_sum(F.col("claimed_amount"), WARRANTY_EXCLUSION).alias("warranty_exclusion_denial_amount"),
-        _zero_sum(F.col("claimed_amount"), DUPLICATE_BLOCKED).alias("duplicate_blocked_amount"),
-        _zero_sum(REDUCTION, OVER_CLAIM_REDUCED).alias("over_claim_reduction_amount"),
+        _zero_sum(F.col("claimed_amount"), in_spec_denial()).alias("in_spec_denial_amount"),
+        _zero_sum(F.col("claimed_amount"), warranty_exclusion()).alias("warranty_exclusion_denial_amount"),
+        _zero_sum(F.col("claimed_amount"), duplicate_blocked()).alias("duplicate_blocked_amount"),
+        _zero_sum(reduction(), over_claim_reduced()).alias("over_claim_reduction_amount"),
         F.avg("cycle_time_days").cast("double").alias("average_cycle_time_days"),
     )
 
 
 def failure_mode_pareto_monthly(fact: DataFrame) -> DataFrame:
-    IS_PEND = definitions()["IS_PEND"]
     keys = ["period", "failure_mode_code", "defect_description", "process_step", "line", "grade", "coating", "heat_no"]
     return (
         fact.withColumn("period", F.trunc("claim_date", "month"))
@@ -65,7 +63,7 @@ def failure_mode_pareto_monthly(fact: DataFrame) -> DataFrame:
             F.sum("claimed_tonnage").cast(TONNAGE_SUM).alias("affected_tonnage"),
             F.sum("claimed_amount").cast(MONEY_SUM).alias("affected_claimed_amount"),
             F.sum("approved_amount").cast(MONEY_SUM).alias("affected_approved_amount"),
-            F.count_if(IS_PEND | F.coalesce(F.col("fraud_risk_flag"), F.lit(False))).alias("__flagged"),
+            F.count_if(is_pend() | F.coalesce(F.col("fraud_risk_flag"), F.lit(False))).alias("__flagged"),
         )
         .withColumn("quarantine_candidate", (F.col("claim_count") > 1) | (F.col("__flagged") > 0))
         .drop("__flagged")
@@ -91,7 +89,6 @@ def supplier_recovery_mart(fact: DataFrame) -> DataFrame:
 
 
 def cluster_incidence_mart(fact: DataFrame) -> DataFrame:
-    IS_PEND = definitions()["IS_PEND"]
     risky = (
         F.coalesce(F.col("fraud_risk_flag"), F.lit(False))
         | F.coalesce(F.col("customer_heat_risky"), F.lit(False))
@@ -106,7 +103,7 @@ def cluster_incidence_mart(fact: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("claim_count"),
             F.count_if(risky).cast("bigint").alias("risky_claim_count"),
             _zero_sum(F.col("claimed_amount"), risky).alias("risky_claimed_amount"),
-            safe_ratio(F.count_if(IS_PEND), F.count(F.lit(1))).alias("pend_rate"),
+            safe_ratio(F.count_if(is_pend()), F.count(F.lit(1))).alias("pend_rate"),
             F.max("customer_heat_risk_score").alias("customer_heat_risk_score"),
         )
     )
