@@ -307,3 +307,35 @@ def test_small_helpers(spark, tmp_path):
     spark.createDataFrame([("CUST-1", "N", None, "s", "x", dt.datetime(2025, 1, 1))], schema_of("customers")).write.parquet(landing)
     read = read_landed(spark, landing, schema_of("customers"), "customer_id").first()
     assert read._source_file.endswith(".parquet") and read._source_file.startswith("file:")
+
+
+def test_drill_through_sources_and_refusal(spark, data_dir):
+    import json
+
+    from claimlake.operators import ledger
+    from claimlake.plans.catalog import Lake
+
+    lake = Lake(spark, f"{data_dir}/sf0.001")
+    keys = spark.createDataFrame([("CQ Type B", "REV-A", "NA"), ("CQ Type B", "REV-A", "APAC")], "grade string, spec_edition string, region string")
+    out = {r.record_key: r for r in ledger.drill_through("policy_spec_params", lake.spec_params, keys).collect()}
+    assert out["CQ Type B/REV-A/NA"].found and not out["CQ Type B/REV-A/APAC"].found
+    assert json.loads(out["CQ Type B/REV-A/NA"].record)["region"] == "NA"
+    clause = lake.policy_clauses.select("citation_key").limit(1)
+    assert ledger.drill_through("policy_clauses", lake.policy_clauses, clause).first().found
+    with pytest.raises(ValueError):
+        ledger.drill_through("customers", lake.customers_dim, lake.customers_dim.select("customer_id"))
+
+
+def test_outbox_published_only_after_ack(spark):
+    from claimlake.operators import ledger
+
+    t = dt.datetime(2025, 1, 1)
+    outbox = spark.createDataFrame(
+        [("e1", "C1", "claim.adjudicated", "{}", t, None), ("e2", "C2", "claim.adjudicated", "{}", t, None),
+         ("e3", "C3", "claim.adjudicated", "{}", t, dt.datetime(2024, 1, 1))],
+        "event_id string, aggregate_id string, event_type string, payload string, created_at timestamp, published_at timestamp")
+    acked = spark.createDataFrame([("e1",), ("e3",)], "event_id string")
+    out = {r.event_id: r.published_at for r in ledger.mark_published(outbox, acked, F.lit(t)).collect()}
+    assert out["e1"] == t and out["e2"] is None and out["e3"] == dt.datetime(2024, 1, 1)
+    page = ledger.outbox_relay_drain(ledger.mark_published(outbox, acked, F.lit(t))).collect()
+    assert [r.event_id for r in page] == ["e2"]
