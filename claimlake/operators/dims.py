@@ -182,3 +182,16 @@ __all__ = [
     "ExpectationError", "coils_latest_upsert", "coils_latest_by_ship", "customers_dim", "suppliers_dim",
     "defect_codes_dim", "decision_records_gold", "type_decision_records", "latest_decision_record",
 ]
+
+
+# JSON blobs of a decision record kept queryable as VARIANT.
+VARIANT_COLUMNS = ["claim_input", "duplicate", "advisory_risk", "precedent", "invariant_violations", "citations"]
+
+
+def with_variants(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Add ``<name>_v`` VARIANT columns for JSON blobs (``variant_get`` reads fields without a
+    declared schema); unparsable text gives NULL instead of failing the batch."""
+    out = records
+    for c in columns or VARIANT_COLUMNS:
+        out = out.withColumn(f"{c}_v", F.try_parse_json(F.col(c)))
+    return out

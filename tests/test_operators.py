@@ -339,3 +339,19 @@ def test_outbox_published_only_after_ack(spark):
     assert out["e1"] == t and out["e2"] is None and out["e3"] == dt.datetime(2024, 1, 1)
     page = ledger.outbox_relay_drain(ledger.mark_published(outbox, acked, F.lit(t))).collect()
     assert [r.event_id for r in page] == ["e2"]
+
+
+def test_variant_blobs_and_queue_sort(spark, data_dir):
+    from claimlake.operators import dims, ledger
+    from claimlake.plans.catalog import Lake
+
+    recs = spark.createDataFrame([('{"risk_score": 0.6, "found": true}',), ("{truncated",)], "advisory_risk string")
+    got = [r[0] for r in dims.with_variants(recs, ["advisory_risk"]).select(F.variant_get("advisory_risk_v", "$.risk_score", "double")).collect()]
+    assert got == [0.6, None]
+    lake = Lake(spark, f"{data_dir}/sf0.001")
+    args = (lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship, lake.customer_heat_risk)
+    by_amount = [r.claimed_amount for r in ledger.work_queue(*args, sort_by="claimed_amount", descending=False).collect()]
+    present = [a for a in by_amount if a is not None]
+    assert present == sorted(present) and by_amount[: len(present)] == present
+    fallback = ledger.work_queue(*args, sort_by="customer_name").collect()
+    assert [r.adjudication_id for r in fallback] == [r.adjudication_id for r in ledger.work_queue(*args).collect()]

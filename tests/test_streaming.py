@@ -127,3 +127,17 @@ def test_event_routing_is_idempotent(spark, dirs):
     assert second["SRC-C1"].supplier_id == "SUP-1"
     errors = spark.read.parquet(f"{work}/errors").collect()
     assert [r.event_id for r in errors] == ["e3"]
+
+
+def _adj(aid, seq, kind):
+    return (aid, "C1", "APPROVE", "APPROVE", "CREDIT", "CREDIT", Decimal("10.00"), Decimal("10.00"), None, None, None, None,
+            None, False, "FINAL", None, None, None, None, None, None, None, None, None, None, None, "p", kind, seq, seq,
+            dt.datetime(2025, 1, 1), seq)
+
+
+def test_replica_resumes_and_applies_deletes(spark, dirs):
+    root, work = dirs
+    _land(spark, root, "adjudication_changes", [_adj("A", 1, "insert"), _adj("B", 2, "insert")])
+    assert sorted(r.adjudication_id for r in ingest.replica_job(spark, root, work).collect()) == ["A", "B"]
+    _land(spark, root, "adjudication_changes", [_adj("A", 3, "delete"), _adj("C", 4, "insert")])
+    assert sorted(r.adjudication_id for r in ingest.replica_job(spark, root, work).collect()) == ["B", "C"]
