@@ -342,25 +342,40 @@ NORMAL_STRATA = [
 NARRATIVE_TRAP = " Note: the panels were installed on a marine pier directly above the seawater."
 
 
+def agreeing_claims(gold: DataFrame, rules: DataFrame) -> DataFrame:
+    """Claims whose deterministic outcome (``rules``: claim_id, verdict, disposition) agrees
+    with the gold decision, PEND and PEND_INVESTIGATE counted equal."""
+    g = _gold_per_claim(gold).select("claim_id", F.col("g.verdict").alias("gv"), F.col("g.disposition").alias("gd"))
+    r = rules.select("claim_id", F.col("verdict").alias("rv"), F.col("disposition").alias("rd"))
+    agree = (verdict_class(F.col("gv")) == verdict_class(F.col("rv"))) & (F.col("gd") == F.col("rd"))
+    return g.join(r, "claim_id").filter(F.coalesce(agree, F.lit(False))).select("claim_id")
+
+
 def mixed_heldout(gold: DataFrame, claims: DataFrame, split_version: str = "mixed-v1",
-                  normal_size: int = NORMAL_SIZE, narrative_size: int = NARRATIVE_SIZE) -> DataFrame:
-    """Mixed evaluation set: ``normal_size`` claims spread over the rule strata by quota, in
+                  normal_size: int = NORMAL_SIZE, narrative_size: int = NARRATIVE_SIZE,
+                  rules: DataFrame | None = None) -> DataFrame:
+    """Mixed evaluation set: ``normal_size`` claims spread over the rule strata round robin, in
     SHA-256 order within each stratum, plus ``narrative_size`` clean credit claims whose
     narrative is overwritten with a trap sentence and whose expected outcome becomes an
-    escalation. Record ids are opaque hashes of the split version and claim id.
+    escalation. Record ids are opaque hashes of the split version and claim id. Given the
+    deterministic outcomes (``rules``), only claims where they agree with gold are eligible,
+    so a normal record tests the candidate, not a disagreement in the labels.
 
     Per-stratum selection uses ``row_number() <= quota``, so each stratum is cut to its first
     rows before the shuffle and no stratum is ever gathered whole."""
     g = _gold_per_claim(gold).select("claim_id", "g.*")
     labelled = g.join(stratum_labels(gold).select("adjudication_id", "rule_stratum"), "adjudication_id")
     labelled = labelled.join(claims.select("claim_id"), "claim_id", "left_semi")
+    if rules is not None:
+        labelled = labelled.join(agreeing_claims(gold, rules), "claim_id", "left_semi")
     labelled = labelled.withColumn("h", F.sha2(F.concat_ws("|", F.lit(split_version), F.col("claim_id")), 256))
-    quota = -(-normal_size // len(NORMAL_STRATA))
     w = Window.partitionBy("rule_stratum").orderBy("h", "claim_id")
     ranked = labelled.filter(F.col("rule_stratum").isin(*NORMAL_STRATA)).withColumn("k", F.row_number().over(w))
-    pool = ranked.filter(F.col("k") <= quota + narrative_size)
+    pool = ranked.filter(F.col("k") <= normal_size + narrative_size)
+    # Round robin over the strata: every stratum gives its next claim before any gives two
+    # more, so thin strata are all represented and the rest fill the exact size.
     order = [F.col("k"), F.array_position(F.array(*[F.lit(s) for s in NORMAL_STRATA]), F.col("rule_stratum"))]
-    normal = pool.filter(F.col("k") <= quota).orderBy(*order).limit(normal_size).withColumn("group", F.lit("normal"))
+    normal = pool.orderBy(*order).limit(normal_size).withColumn("group", F.lit("normal"))
     taken = normal.select("claim_id")
     narrative = (
         pool.filter(F.col("rule_stratum") == "R7_credit").join(taken, "claim_id", "left_anti")

@@ -529,4 +529,4 @@ def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_heldout_builder(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return evaluate.mixed_heldout(_gold(lake), lake.claims_current)
+    return evaluate.mixed_heldout(_gold(lake), lake.claims_current, rules=lake.batch_adjudication)

@@ -68,3 +68,18 @@ def route_adjudicated_job(spark: SparkSession, root: str, work: str) -> DataFram
     _run_batches(spark, tables.read_stream(spark, root, "outbox"), f"{work}/checkpoint", handle)
     rows = _read_or_empty(spark, f"{work}/case_rows", CASE_ROW_DDL)
     return events.resolve_cases(rows)
+
+
+def submission_worker_job(spark: SparkSession, root: str, work: str, adjudications: DataFrame) -> DataFrame:
+    """Decide adjudicate / skip for every submitted claim as the submissions stream arrives.
+
+    Each micro-batch of inserted claims is joined to the current adjudication flags and its
+    decisions are written before the batch commits, so the stream offset only advances for
+    claims that were handled; a failed batch is retried from the same offsets."""
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        _write_epoch(events.submission_dedup(batch, adjudications), f"{work}/decisions", epoch_id)
+
+    _run_batches(spark, tables.read_stream(spark, root, "claim_changes"), f"{work}/checkpoint", handle)
+    decided = _read_or_empty(spark, f"{work}/decisions", "claim_id string, has_final boolean, has_agent_row boolean, action string")
+    return decided.select("claim_id", "has_final", "has_agent_row", "action").dropDuplicates(["claim_id"])

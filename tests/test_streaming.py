@@ -141,3 +141,16 @@ def test_replica_resumes_and_applies_deletes(spark, dirs):
     assert sorted(r.adjudication_id for r in ingest.replica_job(spark, root, work).collect()) == ["A", "B"]
     _land(spark, root, "adjudication_changes", [_adj("A", 3, "delete"), _adj("C", 4, "insert")])
     assert sorted(r.adjudication_id for r in ingest.replica_job(spark, root, work).collect()) == ["B", "C"]
+
+
+def test_submission_worker_decides_each_claim_once(spark, dirs):
+    from claimlake.streaming import events as ev
+
+    root, work = dirs
+    adj = spark.createDataFrame([("C1", "FINAL", "p"), ("C2", "RECOMMENDED", "agent_recommendation")],
+                                "claim_id string, decision_status string, data_provenance string")
+    _land(spark, root, "claim_changes", [_claim("C1", 1, "insert"), _claim("C2", 2, "insert")])
+    ev.submission_worker_job(spark, root, work, adj)
+    _land(spark, root, "claim_changes", [_claim("C3", 3, "insert")])
+    out = {r.claim_id: r.action for r in ev.submission_worker_job(spark, root, work, adj).collect()}
+    assert out == {"C1": "skip_already_final", "C2": "skip_already_adjudicated", "C3": "adjudicate"}
