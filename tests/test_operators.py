@@ -355,3 +355,31 @@ def test_variant_blobs_and_queue_sort(spark, data_dir):
     assert present == sorted(present) and by_amount[: len(present)] == present
     fallback = ledger.work_queue(*args, sort_by="customer_name").collect()
     assert [r.adjudication_id for r in fallback] == [r.adjudication_id for r in ledger.work_queue(*args).collect()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001"])
+def test_near_duplicates_match_brute_force_on_lake(spark, data_dir, folder):
+    import duckdb
+
+    from claimlake.plans import queries as q
+    from claimlake.plans.oracles import reference_sql
+
+    root = f"{data_dir}/{folder}"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW claim_changes AS SELECT * FROM read_parquet('{root}/claim_changes.parquet')")
+    truth = con.execute(f"""
+        WITH c AS ({reference_sql()["claims_current"]}),
+        g AS (SELECT claim_id, list_distinct(flatten(list_transform(
+                regexp_extract_all(lower(defect_narrative), '[\\p{{L}}\\p{{N}}]+'),
+                lambda w: list_transform(range(1, length(w) + 2), lambda i: substr('  ' || w || ' ', i, 3))))) AS gr
+              FROM c WHERE defect_narrative IS NOT NULL)
+        SELECT a.claim_id, b.claim_id, CAST(len(list_intersect(a.gr, b.gr)) AS DOUBLE) / len(list_distinct(list_concat(a.gr, b.gr)))
+        FROM g a JOIN g b ON a.claim_id < b.claim_id
+        WHERE len(a.gr) > 0 AND len(b.gr) > 0
+          AND CAST(len(list_intersect(a.gr, b.gr)) AS DOUBLE) / len(list_distinct(list_concat(a.gr, b.gr))) >= 0.9
+    """).fetchall()
+    want = {(a, b): s for a, b, s in truth}
+    got = {(r.claim_id_a, r.claim_id_b): r.similarity for r in q.narrative_near_duplicates(spark, root).collect()}
+    assert set(got) <= set(want)
+    assert len(set(got) & set(want)) >= 0.95 * len(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
