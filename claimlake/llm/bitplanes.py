@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .pieces import PieceMemo
+from .pieces import PieceMemo, phrase_end
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
@@ -56,7 +56,13 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        words = PieceMemo(lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
+
+        def encode(word: str) -> bytes:
+            if phrase_end(word):
+                return words[word[:-1]] + words[word[-1]]
+            return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+        words = PieceMemo(encode)
         _encoders[tokenizer_json] = lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
     return _encoders[tokenizer_json]
 

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from .packing import SPLIT_PATTERN
-from .pieces import PieceMemo
+from .pieces import PieceMemo, phrase_end
 
 _split = regex.compile(SPLIT_PATTERN).findall
 _SPACE_RUN = re.compile(r" \s")
@@ -111,8 +111,14 @@ class TextEncoder:
     """
 
     def __init__(self, encoder: BytePairEncoder):
+        self.encoder = encoder
         self.first = PieceMemo(lambda word: encoder.encode_text(word).tobytes(), limit=100_000)
-        self.spaced = PieceMemo(lambda word: encoder.encode_text(" " + word).tobytes())
+        self.spaced = PieceMemo(self._encode_spaced)
+
+    def _encode_spaced(self, word: str) -> bytes:
+        if phrase_end(word):
+            return self.spaced[word[:-1]] + self.first[word[-1]]
+        return self.encoder.encode_text(" " + word).tobytes()
 
     def __call__(self, text: str) -> bytes:
         if _SPACE_RUN.search(text):

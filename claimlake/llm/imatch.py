@@ -33,11 +33,11 @@ def lexicon(docs: DataFrame) -> DataFrame:
 
     Counts all rows of ``text``; a term counts once in a document.
     """
-    total = docs.agg(F.count(F.lit(1)).alias("total"))
+    total = docs.agg(F.count(F.lit(1))).scalar()
     rows = docs.select(F.explode(F.array_distinct(_words("text"))).alias("word"))
     counts = rows.where("word != ''").select(F.xxhash64("word").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.col("total")
-    return counts.join(F.broadcast(total)).where((share >= LEAST_SHARE) & (share <= MOST_SHARE)).select("term")
+    share = F.col("n") / total
+    return counts.where((share >= LEAST_SHARE) & (share <= MOST_SHARE)).select("term")
 
 
 def fingerprints(texts: DataFrame, terms: DataFrame, key: list[str]) -> DataFrame:

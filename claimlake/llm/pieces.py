@@ -13,7 +13,7 @@ class PieceMemo(dict):
     then encoded each time they occur.
     """
 
-    def __init__(self, encode: Callable[[str], object], limit: int = 800_000):
+    def __init__(self, encode: Callable[[str], object], limit: int = 1_500_000):
         super().__init__()
         self.encode = encode
         self.limit = limit
@@ -23,3 +23,8 @@ class PieceMemo(dict):
         if len(self) < self.limit:
             self[piece] = value
         return value
+
+
+def phrase_end(word: str) -> bool:
+    """Whether a word is letters and a final comma or full stop, which tokenizers encode separately."""
+    return word[-1:] in (".", ",") and word[:-1].isalpha()

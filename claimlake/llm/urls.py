@@ -82,15 +82,15 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) ->
         F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")
     )
     branches = known.groupBy("host", "branch").agg(F.sum("good").alias("all_good"), F.sum("n").alias("all_n"))
-    overall = marks.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("n")), F.lit(1.0)).alias("share"))
+    overall = marks.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("n")), F.lit(1.0))).scalar()
     others, other_good = F.col("all_n") - F.col("n"), F.col("all_good") - F.col("good")
     pooled = F.try_divide("all_good", "all_n")
     gap = F.abs(F.try_divide("good", "n") - F.try_divide(other_good, others))
     chance = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "n") + F.try_divide(F.lit(1), others)))
     own = F.coalesce(gap > DIFFERENT * chance, F.lit(False))  # null without labels on either side
     good, n = F.when(own, F.col("good")).otherwise(F.col("all_good")), F.when(own, F.col("n")).otherwise(F.col("all_n"))
-    purity = known.join(branches, ["host", "branch"]).join(F.broadcast(overall)).select(
-        "host", "template", ((good + PRIOR_LABELS * F.col("share")) / (n + PRIOR_LABELS)).alias("purity")
+    purity = known.join(branches, ["host", "branch"]).select(
+        "host", "template", ((good + PRIOR_LABELS * overall) / (n + PRIOR_LABELS)).alias("purity")
     )
     judged = templates.select("host", "path", "template").join(purity, ["host", "template"])
     rule = longest_rule(F.col("host"), F.col("path"), rules)
