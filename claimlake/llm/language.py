@@ -91,7 +91,7 @@ def fit_filters(docs: DataFrame) -> LanguageFilters:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
             held: dict[str, list[np.ndarray]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 held.setdefault(lang, []).append(letter_trigrams(text.as_py()))

@@ -49,14 +49,16 @@ def features(texts: pd.Series) -> pd.Series:
     return texts.map(text_features)
 
 
-def fit_classifier(labelled: DataFrame) -> Callable[[Column], Column]:
-    """Fit on ``text`` and ``good`` (0 or 1) of at most ``FIT_ROWS`` rows, chosen by hash.
+def fit_classifier(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """Fit on the ``text`` of at most ``FIT_ROWS`` labelled documents, chosen by a hash of their id.
 
-    Returns a function from a text column to the probability of being good. Rows with a null
-    label are left out; if the rest are all alike, their share is everyone's probability.
+    ``labels`` has ``doc_id`` and ``good`` (0 or 1; null ones are left out). Returns a function
+    from a text column to the probability of being good. If no labels are known, or all are
+    alike, their share is everyone's probability.
     """
-    chosen = labelled.where("good is not null").orderBy(F.xxhash64("text"), "good").limit(FIT_ROWS)
-    rows = chosen.select(features("text").alias("features"), F.col("good").cast("double").alias("label")).checkpoint()
+    chosen = labels.where("good is not null").select("doc_id", "good").orderBy(F.xxhash64("doc_id"), "good").limit(FIT_ROWS)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = texts.select(features("text").alias("features"), F.col("good").cast("double").alias("label")).checkpoint()
     low, high = rows.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return lambda text: F.lit(0.5 if low is None else low)
@@ -85,17 +87,17 @@ def _spread(groups: DataFrame, mean: float) -> float:
     return float(np.clip(chance / between - 1, 1, 1e6)) if between > 0 else 1e6
 
 
-def judge_quality(docs: DataFrame, labelled: DataFrame, host: Column, section: Column, accept: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, host: Column, section: Column, accept: float = 0.5) -> DataFrame:
     """All rows of ``docs`` as a struct ``document``, with the evidence and the verdict.
 
-    ``labelled`` has ``text`` and ``good`` (0 or 1). ``host`` and ``section`` are columns of
+    ``labels`` has ``doc_id`` and ``good`` (0 or 1). ``host`` and ``section`` are columns of
     ``docs``; rows where they are null form a host or section of their own. Adds ``text_quality``
     (classifier), ``site_quality`` (shrunk rate of the section without this document),
     ``quality`` (both combined) and ``accepted`` (``quality >= accept``). Repeated rows are
     judged alike.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    probability = fit_classifier(labelled)
+    probability = fit_classifier(docs, labels)
     judged = docs.select(F.struct("*").alias("document"), host.alias("host"), section.alias("section"), probability(F.col("text")).alias("text_quality"))
     sections = judged.groupBy("host", "section").agg(F.sum("text_quality").alias("good"), F.count(F.lit(1)).alias("n")).checkpoint()
     hosts = sections.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))

@@ -60,14 +60,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents by their text, their source and their source's section in that language."""
     docs = _table(spark, folder, "documents")
-    judged = quality.judge_quality(docs, labelled_documents(docs, folder), F.col("source"), F.col("lang"))
+    judged = quality.judge_quality(docs, quality_labels(spark, folder), F.col("source"), F.col("lang"))
     return judged.select("document.doc_id", "text_quality", "site_quality", "quality", "accepted")
 
 
-def labelled_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """``text`` and ``good`` of the documents whose quality people have marked."""
-    marks = _table(docs.sparkSession, folder, "labels").select("doc_id", F.col("quality").alias("good"))
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "good")
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id`` and ``good`` of the documents whose quality people have marked."""
+    return _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +81,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """
     pages = _table(spark, folder, "pages").select("page_id", "url")
     number = F.regexp_extract(urls.path_of(F.col("url")), r"(\d+)\D*$", 1)
-    marks = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"))
     labelled = pages.select("url", number.try_cast("long").alias("doc_id"))
-    return urls.judge_urls(pages, labelled.join(marks, "doc_id").select("url", "good"), URL_RULES)
+    return urls.judge_urls(pages, labelled.join(quality_labels(spark, folder), "doc_id").select("url", "good"), URL_RULES)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ Steps, none of which compares all members of a group with each other:
 
 1. Documents with equal sets are one class from here on.
 2. Bands of registers put similar classes into buckets. Each class is compared with the class it
-   shares most buckets with among those that lead a bucket; most links are found this way.
+   shares most buckets with among those that lead a bucket. This is done once more with
+   leaders from the largest component of each bucket. It finds most links.
 3. What is left in a bucket outside its largest component is held against the whole bucket, block
    by block. The likelihood of the registers rules out pairs that can't reach the threshold.
 4. All links are confirmed on the full sets before they count.
@@ -32,9 +33,9 @@ REGISTERS = 512
 BASE = 1.2
 BANDS, BAND_REGISTERS = 40, 6
 #: Registers rule a pair out when its threshold similarity is this many deviations off.
-DEVIATIONS = 4.5
+DEVIATIONS = 4.0
 #: Classes of a bucket that are compared as one block.
-BLOCK = 2048
+BLOCK = 1024
 #: Bits of the sieve that picks the documents whose sets are needed.
 SIEVE_BITS = 1 << 20
 
@@ -176,7 +177,27 @@ def link_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _largest(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with the bucket's largest as ``main``."""
+    labelled = buckets.drop("lead").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = (
+        labelled.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+        .groupBy("band", "key").agg(
+            F.max_by(F.struct("component", "first"), F.struct("n", "component")).alias("most"),
+            F.sum("n").alias("size"), F.count(F.lit(1)).alias("components"),
+        )
+        .where("components > 1").select("band", "key", F.col("most.component").alias("main"), F.col("most.first").alias("lead"), "size")
+    )
+    return labelled.join(mixed, ["band", "key"])
+
+
+def _most_shared(members: DataFrame) -> DataFrame:
+    """For each ``id`` the ``lead`` that it shares most buckets with, as a pair ``a``, ``b``."""
+    shared = members.where("id != lead").groupBy("id", "lead").agg(F.count(F.lit(1)).alias("n"))
+    return shared.groupBy("id").agg(F.max_by("lead", F.struct("n", -F.col("lead"))).alias("a")).withColumnRenamed("id", "b")
+
+
+def _remaining_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that share a bucket, aren't connected yet and may reach the threshold."""
 
     def side(members: list[dict]) -> tuple[np.ndarray, ...]:
@@ -185,7 +206,7 @@ def _remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame,
         return ids, sizes, owners, sketches, np.array([band_keys(s) for s in sketches])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
             found = [np.empty((2, 0), np.int64)]
             ids, sizes, owners, sketches, keys = side(row["every"])
             for i, n, owner, own, own_keys in zip(*side(row["apart"])):
@@ -199,13 +220,7 @@ def _remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame,
             a, b = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    labelled = buckets.drop("lead").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = (
-        labelled.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("band", "key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("components"))
-        .where("components > 1").drop("components")
-    )
-    members = labelled.join(mixed, ["band", "key"]).join(classes, "id").withColumn(
+    members = members.drop("lead").join(classes, "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK))
     )
     member = F.collect_list(F.struct("id", "n_shingles", "component", "sketch"))
@@ -231,13 +246,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ).checkpoint()
     buckets = _buckets(classes).checkpoint()
     sets = _sets_of(docs, buckets.select("id").distinct(), words).checkpoint()
-    leading = (
-        buckets.where("id != lead").groupBy("id", "lead").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("id").agg(F.max_by("lead", F.struct("n", -F.col("lead"))).alias("lead"))
-    )
-    links = _confirmed(leading.toDF("b", "a"), sets, percent).checkpoint()
-    rest = _remaining_pairs(buckets, classes.drop("set_hash"), link_components(links), percent)
-    links = links.union(_confirmed(rest, sets, percent))
+    links = _confirmed(_most_shared(buckets), sets, percent).checkpoint()
+    apart = _largest(buckets, link_components(links)).where("component != main")
+    links = links.union(_confirmed(_most_shared(apart), sets, percent)).checkpoint()
+    members = _largest(buckets, link_components(links)).checkpoint()
+    links = links.union(_confirmed(_remaining_pairs(members, classes.drop("set_hash"), percent), sets, percent))
     return (
         described.drop("sketch").join(classes.select("set_hash", "id"), "set_hash", "left")
         .join(link_components(links), "id", "left")

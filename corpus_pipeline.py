@@ -20,7 +20,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts, given their text and source."""
-    judged = quality.judge_quality(docs, queries.labelled_documents(docs, sf_dir), F.col("source"), F.col("lang"))
+    judged = quality.judge_quality(docs, queries.quality_labels(spark, sf_dir), F.col("source"), F.col("lang"))
     return judged.where("accepted").select("document.*")
 
 
