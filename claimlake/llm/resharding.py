@@ -97,7 +97,7 @@ def plan_moves(blocks: Iterable[tuple[int, int, int]], shards: int) -> dict[tupl
                 edge = max(targets, key=lambda e: (open_amount[e], -e[1]))
                 open_amount[edge] -= size
                 moves[shard, block] = edge[1]
-            elif shard >= shards:
+            elif shard not in capacity:
                 # A shard that is given up keeps nothing.
                 edge = max((e for e in open_amount if e[0] == shard), key=open_amount.get)
                 open_amount[edge] -= size
