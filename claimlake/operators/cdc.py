@@ -46,6 +46,11 @@ def effective_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("_change_type") != "update_preimage")
 
 
+def opening_changes(changes: DataFrame) -> DataFrame:
+    """Inserts and post-images: the rows that open a version, and so must hold valid values."""
+    return changes.filter(F.col("_change_type").isin(*OPENING_CHANGES))
+
+
 def scd2_history(changes: DataFrame, key: str, seq: str = "_sort_by") -> DataFrame:
     """Versioned history with ``__START_AT``/``__END_AT`` from a change log.
 
@@ -142,8 +147,7 @@ def type_adjudications(df: DataFrame) -> DataFrame:
 
 def ntz_as_utc(c: Column) -> Column:
     """A zone-less timestamp read as UTC, whatever the session time zone is."""
-    wall = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.when(c.isNull(), F.lit(None).cast("timestamp")).otherwise(F.concat(wall, F.lit("Z")).cast("timestamp"))
+    return F.concat(c.cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def adjudications_history(changes: DataFrame) -> DataFrame:

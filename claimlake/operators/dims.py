@@ -157,13 +157,8 @@ def decision_records_gold(records: DataFrame, validate: bool = True) -> DataFram
     return typed.select(*GOLD_COLUMNS)
 
 
-# Decision-record fields the adjudication fact reads.
-FACT_RECORD_COLUMNS = [
-    "adjudication_id", "record_version", "created_at", "idempotency_key", "flags_t", "over_claim_flag",
-    "duplicate_flag", "conforms", "warranty_covered", "recommended_verdict", "recommended_disposition",
-    "approved_amount", "agent_model_name", "prompt_version", "schema_version", "cited_clause_ids",
-    "authorities_source_sha256",
-]
+# The latest record of an adjudication is the greatest in these columns.
+RECORD_ORDER = ["record_version", "created_at", "idempotency_key"]
 
 
 def latest_decision_record(typed_records: DataFrame) -> DataFrame:
@@ -172,7 +167,7 @@ def latest_decision_record(typed_records: DataFrame) -> DataFrame:
     out = typed_records.groupBy("adjudication_id").agg(
         F.max_by(
             F.struct(*[F.col(c) for c in cols]),
-            F.struct(F.col("record_version"), F.col("created_at"), F.col("idempotency_key")),
+            F.struct(*RECORD_ORDER),
         ).alias("__r")
     )
     return out.select("adjudication_id", *[F.col(f"__r.{c}").alias(c) for c in cols])

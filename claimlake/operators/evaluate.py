@@ -85,54 +85,36 @@ def stratum_labels(gold: DataFrame) -> DataFrame:
 
 
 def entity_safe_holdout(gold: DataFrame, size: int = 75, minimum: int = 10) -> DataFrame:
-    """Newest-first holdout that keeps duplicate families whole, fills a minimum per critical
-    stratum and reaches exactly ``size`` rows.
+    """The newest decisions as a holdout of exactly ``size`` rows, with at least ``minimum`` of each
+    critical stratum and every duplicate family either whole or absent.
 
-    Spark ranks entity groups (entity = duplicate target, else the claim): newest first by
-    the group's earliest finalization, ties by the SHA-256 of the entity key. Only the
-    small per-group summaries of the leading candidates reach the driver for the greedy
-    fill; the selected rows are then taken by a join.
+    Families (a claim and its duplicates) are read once, newest first, until the holdout is full.
+    Room for strata that still lack rows is set aside: a family is taken if what it adds beyond
+    those needs fits into the rest. Raises ValueError if no more families are left before that.
     """
-    spark = gold.sparkSession
     labelled = gold.join(stratum_labels(gold).select("adjudication_id", "outcome_stratum"), "adjudication_id")
     labelled = labelled.withColumn("entity", F.coalesce(F.col("duplicate_of_claim_id"), F.col("claim_id")))
-    groups = labelled.groupBy("entity").agg(
-        F.min(F.col("finalized_at").cast("string")).alias("first_final"),
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col("outcome_stratum") == s).alias(f"m_{s}") for s in CRITICAL_STRATA],
-    ).filter(F.col("n") <= size)
-    order = [F.col("first_final").desc_nulls_last(), F.sha2(F.col("entity"), 256).desc()]
-    pools = {
-        s: groups.filter(F.col(f"m_{s}") > 0).orderBy(*order).limit(3 * size).collect() for s in CRITICAL_STRATA
-    }
-    general = groups.orderBy(*order).limit(3 * size).collect()
-    selected: list[str] = []
-    used: set[str] = set()
-    filled = 0
-    for s in CRITICAL_STRATA:
-        got = 0
-        for g in pools[s]:
-            if g["entity"] in used or filled + g["n"] > size:
-                continue
-            used.add(g["entity"])
-            selected.append(g["entity"])
-            filled += g["n"]
-            got += g[f"m_{s}"]
-            if got >= minimum:
-                break
-        if got < minimum:
-            raise ValueError(f"insufficient held-out records for {s}: {got}")
-    for g in general:
-        if filled >= size:
+    families = (
+        labelled.groupBy("entity", "outcome_stratum").agg(F.count(F.lit(1)).alias("n"), F.max("finalized_at").alias("at"))
+        .groupBy("entity").agg(F.map_from_entries(F.collect_list(F.struct(F.coalesce("outcome_stratum", F.lit("")), "n"))).alias("strata"), F.max("at").alias("at"))
+        .orderBy(F.desc("at"), "entity").select("entity", "strata")
+    )
+    lacking = dict.fromkeys(CRITICAL_STRATA, minimum)
+    spare = size - sum(lacking.values())
+    taken: list[str] = []
+    for family in families.toLocalIterator():
+        needed = {stratum: min(n, lacking.get(stratum, 0)) for stratum, n in family.strata.items()}
+        extra = sum(family.strata.values()) - sum(needed.values())
+        if extra <= spare:
+            taken.append(family.entity)
+            spare -= extra
+            lacking = {stratum: n - needed.get(stratum, 0) for stratum, n in lacking.items()}
+        if not spare and not any(lacking.values()):
             break
-        if g["entity"] not in used and filled + g["n"] <= size:
-            used.add(g["entity"])
-            selected.append(g["entity"])
-            filled += g["n"]
-    if filled != size:
-        raise ValueError(f"could not select exactly {size} entity-safe records; got {filled}")
-    keys = spark.createDataFrame([(e, i + 1) for i, e in enumerate(selected)], "entity string, pick_order int")
-    return labelled.join(F.broadcast(keys), "entity").select(
+    else:
+        raise ValueError(f"no holdout of {size} decisions: {spare} rows open, strata lacking {lacking}")
+    order = gold.sparkSession.createDataFrame(list(enumerate(taken, 1)), "pick_order int, entity string")
+    return labelled.join(F.broadcast(order), "entity").select(
         "pick_order", "entity", "adjudication_id", "claim_id", "claim_type", "verdict", "disposition", "outcome_stratum"
     )
 
@@ -313,20 +295,23 @@ def stratified_round_robin_sample(adjudications: DataFrame, n: int = 100) -> Dat
 
 
 def dataset_fingerprint(dataset: DataFrame, split_version: str = "v1") -> DataFrame:
-    """Order-independent fingerprint of a dataset: every row is serialized canonically (columns
-    sorted by name, JSON) and hashed; the row hashes are combined by modular sums, which
-    Spark aggregates partially on every partition, and the totals are hashed with SHA-256
-    together with the row count and split version. Equal row multisets give equal prints."""
-    cols = sorted(dataset.columns)
-    row_json = F.to_json(F.struct(*[F.col(c) for c in cols]))
-    h1 = F.xxhash64(row_json, F.lit(1)).cast("decimal(38,0)")
-    h2 = F.xxhash64(row_json, F.lit(2)).cast("decimal(38,0)")
-    agg = dataset.agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
-    digest = F.sha2(
-        F.concat_ws("|", F.lit(split_version), F.col("rows").cast("string"), F.col("s1").cast("string"), F.col("s2").cast("string")),
-        256,
+    """SHA-256 over the sorted rows of a dataset and its split version.
+
+    A row is written as JSON, with columns in order of their names, and hashed. Sorting by that
+    hash needs no single task: rows are grouped by its first digits, each group's sorted hashes
+    are hashed, and so are the groups' hashes in order. Equal rows give equal prints in any order.
+    """
+    row = F.to_json(F.struct(*sorted(dataset.columns)), {"ignoreNullFields": "false"})
+    digests = dataset.select(F.sha2(row, 256).alias("digest"))
+    groups = digests.groupBy(F.substring("digest", 1, 4).alias("prefix")).agg(
+        F.count(F.lit(1)).alias("n"), F.sha2(F.array_join(F.array_sort(F.collect_list("digest")), ""), 256).alias("digest")
+    )
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("prefix", "digest"))), lambda g: g["digest"])
+    return groups.agg(
+        F.lit(split_version).alias("split_version"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.sha2(F.concat(F.lit(split_version), F.array_join(ordered, "")), 256).alias("fingerprint"),
     )
-    return agg.select(F.lit(split_version).alias("split_version"), F.col("rows").cast("bigint").alias("rows"), digest.alias("fingerprint"))
 
 
 

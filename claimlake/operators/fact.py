@@ -1,10 +1,8 @@
 """The adjudication fact: one enriched row per current adjudication.
 
-Join order and strategy are left to Catalyst and AQE. The large sides (adjudications, claims,
-coils, decision records, risk) are shuffled on their keys; the reference dimensions
-(customers, defects, suppliers) are small and AQE turns their joins into broadcasts at run
-time from measured sizes. Every dimension arrives already deduplicated, so no join can fan
-out the grain.
+What each source contributes is a mapping from published to source column names. Every source
+has one row per key, so no join can add rows; which joins become broadcasts is left to adaptive
+execution, which knows the measured sizes.
 """
 
 from __future__ import annotations
@@ -12,26 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FACT_COLUMNS = [
-    "adjudication_id", "claim_id", "claim_date", "claim_type", "customer_id", "customer_name", "coil_id", "heat_no",
-    "product", "grade", "coating", "region", "line", "claimed_tonnage", "failure_mode_code", "defect_description",
-    "process_step", "verdict", "disposition", "decision_status", "recommended_verdict", "recommended_disposition",
-    "override_flag", "claimed_amount", "approved_amount", "finalized_at", "cycle_time_days", "supplier_attributable",
-    "recovery_supplier_id", "recovery_supplier_name", "recovery_supplier_type", "fraud_cluster_id", "fraud_risk_flag",
-    "over_claim_flag", "duplicate_flag", "material_in_spec", "warranty_covered", "decision_record_version",
-    "agent_recommended_verdict", "agent_recommended_disposition", "agent_recommended_amount", "agent_model_name",
-    "prompt_version", "schema_version", "cited_clause_ids", "authorities_source_sha256", "graph_cluster_id",
-    "graph_cluster_size", "customer_heat_risk_score", "customer_heat_risky", "customer_heat_high_risk",
-]
+FROM_ADJUDICATION = dict.fromkeys((
+    "adjudication_id", "claim_id", "verdict", "disposition", "decision_status", "override_flag",
+    "recommended_verdict", "recommended_disposition", "claimed_amount", "approved_amount", "finalized_at",
+    "supplier_attributable", "recovery_supplier_id", "fraud_cluster_id", "defect_failure_mode_code",
+))
+FROM_CLAIM = dict.fromkeys(("claim_id", "coil_id", "customer_id", "claim_type", "claim_date", "claimed_tonnage", "defect_code"))
+FROM_COIL = dict.fromkeys(("coil_id", "heat_no", "grade", "region", "line")) | {"product": "product_line", "coating": "coating_class"}
+FROM_DEFECT = {"defect_code": None, "process_step": None, "defect_description": "description"}
+FROM_SUPPLIER = {"recovery_supplier_" + part: "supplier_" + part for part in ("id", "name", "type")}
+FROM_RISK = {
+    "customer_id": None, "heat_no": None, "customer_heat_high_risk": "high_risk", "customer_heat_risk_score": "risk_score",
+    "graph_cluster_id": "cluster_id", "graph_cluster_size": "cluster_size",
+}
+FROM_RECORD = dict.fromkeys((
+    "adjudication_id", "over_claim_flag", "duplicate_flag", "warranty_covered", "cited_clause_ids",
+    "authorities_source_sha256", "agent_model_name", "prompt_version", "schema_version",
+)) | {
+    "fraud_risk_flag": "flags_t.fraud_risk", "material_in_spec": "conforms", "decision_record_version": "record_version",
+    "agent_recommended_verdict": "recommended_verdict", "agent_recommended_disposition": "recommended_disposition",
+    "agent_recommended_amount": "approved_amount",
+}
+PUBLISHED_ORDER = """
+    adjudication_id claim_id claim_date claim_type customer_id customer_name coil_id heat_no product grade coating region line
+    claimed_tonnage failure_mode_code defect_description process_step verdict disposition decision_status recommended_verdict
+    recommended_disposition override_flag claimed_amount approved_amount finalized_at cycle_time_days supplier_attributable
+    recovery_supplier_id recovery_supplier_name recovery_supplier_type fraud_cluster_id fraud_risk_flag over_claim_flag
+    duplicate_flag material_in_spec warranty_covered decision_record_version agent_recommended_verdict
+    agent_recommended_disposition agent_recommended_amount agent_model_name prompt_version schema_version cited_clause_ids
+    authorities_source_sha256 graph_cluster_id graph_cluster_size customer_heat_risk_score customer_heat_risky customer_heat_high_risk
+""".split()
 
 
-# Columns of current claims and adjudications the fact reads.
-CLAIM_COLUMNS = ["claim_id", "claim_date", "claim_type", "customer_id", "coil_id", "claimed_tonnage", "defect_code"]
-ADJUDICATION_COLUMNS = [
-    "adjudication_id", "claim_id", "verdict", "disposition", "decision_status", "recommended_verdict",
-    "recommended_disposition", "override_flag", "claimed_amount", "approved_amount", "finalized_at",
-    "supplier_attributable", "recovery_supplier_id", "fraud_cluster_id", "defect_failure_mode_code", "cited_clause_ids",
-]
+def _take(source: DataFrame, names: dict[str, str | None]) -> DataFrame:
+    """The columns of a source under their published names; None where both are the same."""
+    return source.select(*(F.col(column or name).alias(name) for name, column in names.items()))
 
 
 def build_fact(
@@ -44,80 +57,26 @@ def build_fact(
     suppliers: DataFrame,
     risk: DataFrame,
 ) -> DataFrame:
-    """Star join of the current adjudications with their claim, coil and enrichments.
+    """Current adjudications with their claim and coil, and what else is known about them.
 
-    Inputs must be one row per key: ``adjudications`` and ``claims`` current state, ``coils``
-    one row per coil, ``latest_records`` one decision record per adjudication, ``risk`` one
-    row per (customer_id, heat_no).
+    Adjudications without a current claim or coil are left out. ``latest_records`` holds one
+    decision record per adjudication, ``risk`` one row per customer and heat.
     """
-    a = adjudications.alias("a")
-    c = claims.select(
-        "claim_id", "claim_date", "claim_type", "customer_id", "coil_id", "claimed_tonnage", "defect_code"
-    ).alias("c")
-    h = coils.select(
-        "coil_id", "heat_no", F.col("product_line").alias("product"), "grade", F.col("coating_class").alias("coating"),
-        "region", "line",
-    ).alias("h")
-    cu = customers.select("customer_id", "customer_name").alias("cu")
-    dc = defects.select("defect_code", F.col("description").alias("defect_description"), "process_step").alias("dc")
-    rs = suppliers.select(
-        F.col("supplier_id").alias("rs_id"),
-        F.col("supplier_name").alias("recovery_supplier_name"),
-        F.col("supplier_type").alias("recovery_supplier_type"),
-    ).alias("rs")
-    dr = latest_records.select(
-        F.col("adjudication_id").alias("dr_id"),
-        F.col("record_version").alias("dr_version"),
-        F.col("flags_t.fraud_risk").alias("dr_fraud_risk"),
-        F.col("over_claim_flag").alias("dr_over_claim"),
-        F.col("duplicate_flag").alias("dr_duplicate"),
-        F.col("conforms").alias("material_in_spec"),
-        F.col("warranty_covered"),
-        F.col("recommended_verdict").alias("agent_recommended_verdict"),
-        F.col("recommended_disposition").alias("agent_recommended_disposition"),
-        F.col("approved_amount").alias("agent_recommended_amount"),
-        "agent_model_name", "prompt_version", "schema_version",
-        F.col("cited_clause_ids").alias("dr_cited"),
-        "authorities_source_sha256",
-    ).alias("dr")
-    hr = risk.select(
-        F.col("customer_id").alias("hr_customer"),
-        F.col("heat_no").alias("hr_heat"),
-        F.col("cluster_id").alias("graph_cluster_id"),
-        F.col("cluster_size").alias("graph_cluster_size"),
-        F.col("risk_score").alias("customer_heat_risk_score"),
-        F.col("high_risk").alias("hr_high_risk"),
-    ).alias("hr")
-
-    j = (
-        a.join(c, "claim_id")
-        .join(h, "coil_id")
-        .join(cu, "customer_id", "left")
-        .join(dc, "defect_code", "left")
-        .join(dr, F.col("a.adjudication_id") == F.col("dr_id"), "left")
-        .join(rs, F.col("a.recovery_supplier_id") == F.col("rs_id"), "left")
-        .join(hr, (F.col("customer_id") == F.col("hr_customer")) & (F.col("heat_no") == F.col("hr_heat")), "left")
-    )
-    return j.select(
-        F.col("adjudication_id"), F.col("claim_id"), F.col("claim_date"), F.col("claim_type"), F.col("customer_id"),
-        F.col("customer_name"), F.col("coil_id"), F.col("heat_no"), F.col("product"), F.col("grade"), F.col("coating"),
-        F.col("region"), F.col("line"), F.col("claimed_tonnage"),
-        F.coalesce(F.col("defect_failure_mode_code"), F.col("defect_code")).alias("failure_mode_code"),
-        F.col("defect_description"), F.col("process_step"), F.col("verdict"), F.col("disposition"),
-        F.col("decision_status"), F.col("recommended_verdict"), F.col("recommended_disposition"),
-        F.col("override_flag"), F.col("claimed_amount"), F.col("approved_amount"), F.col("finalized_at"),
-        F.datediff(F.to_date(F.col("finalized_at")), F.col("claim_date")).alias("cycle_time_days"),
-        F.col("supplier_attributable"), F.col("recovery_supplier_id"), F.col("recovery_supplier_name"),
-        F.col("recovery_supplier_type"), F.col("fraud_cluster_id"),
-        F.coalesce(F.col("dr_fraud_risk"), F.lit(False)).alias("fraud_risk_flag"),
-        F.coalesce(F.col("dr_over_claim"), F.lit(False)).alias("over_claim_flag"),
-        F.coalesce(F.col("dr_duplicate"), F.col("disposition") == "DUPLICATE").alias("duplicate_flag"),
-        F.col("material_in_spec"), F.col("dr.warranty_covered").alias("warranty_covered"),
-        F.col("dr_version").alias("decision_record_version"),
-        F.col("agent_recommended_verdict"), F.col("agent_recommended_disposition"),
-        F.col("agent_recommended_amount"), F.col("agent_model_name"), F.col("prompt_version"),
-        F.col("schema_version"), F.col("dr_cited").alias("cited_clause_ids"), F.col("authorities_source_sha256"),
-        F.col("graph_cluster_id"), F.col("graph_cluster_size"), F.col("customer_heat_risk_score"),
-        F.coalesce(F.col("customer_heat_risk_score") > 0, F.lit(False)).alias("customer_heat_risky"),
-        F.coalesce(F.col("hr_high_risk"), F.lit(False)).alias("customer_heat_high_risk"),
-    )
+    subject = _take(claims, FROM_CLAIM).join(_take(coils, FROM_COIL), "coil_id")
+    fact = _take(adjudications, FROM_ADJUDICATION).join(subject, "claim_id")
+    for key, extra in (
+        (["adjudication_id"], _take(latest_records, FROM_RECORD)),
+        (["customer_id", "heat_no"], _take(risk, FROM_RISK)),
+        (["customer_id"], customers.select("customer_id", "customer_name")),
+        (["defect_code"], _take(defects, FROM_DEFECT)),
+        (["recovery_supplier_id"], _take(suppliers, FROM_SUPPLIER)),
+    ):
+        fact = fact.join(extra, key, "left")
+    # Days since 1970 in UTC, whatever the session's time zone.
+    final_day = F.date_from_unix_date(F.floor(F.unix_seconds("finalized_at") / 86400).cast("int"))
+    return fact.withColumns({
+        "failure_mode_code": F.coalesce("defect_failure_mode_code", "defect_code"),
+        "cycle_time_days": F.datediff(final_day, "claim_date"),
+        "duplicate_flag": F.coalesce(F.col("duplicate_flag"), F.col("disposition") == "DUPLICATE"),
+        "customer_heat_risky": F.col("customer_heat_risk_score") > 0,
+    }).fillna(False, ["fraud_risk_flag", "over_claim_flag", "customer_heat_risky", "customer_heat_high_risk"]).select(PUBLISHED_ORDER)

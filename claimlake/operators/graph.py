@@ -44,9 +44,7 @@ def claim_attribute_memberships(claims: DataFrame, coils: DataFrame, attributes:
     return reduce(lambda x, y: x.unionByName(y), parts)
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200
-) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Components of the claim graph; ``component_id`` is the smallest node id reachable.
 
     Min-label propagation on the bipartite node–value graph: each round a value takes the
@@ -58,7 +56,7 @@ def connected_components(
     ensure_checkpoint_dir(spark)
     members = memberships.dropDuplicates(["claim_id", "value"]).checkpoint()
     labels = nodes.select("claim_id").distinct().withColumn("label", F.col("claim_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         value_label = members.join(labels, "claim_id").groupBy("value").agg(F.min("label").alias("vlabel"))
         proposed = members.join(value_label, "value").groupBy("claim_id").agg(F.min("vlabel").alias("proposed"))
         stepped = labels.join(proposed, "claim_id", "left").select(
@@ -92,7 +90,7 @@ def heat_clusters(claims: DataFrame, coils: DataFrame) -> DataFrame:
         F.min("claim_id").alias("cluster_id"),
         F.count(F.lit(1)).cast("int").alias("cluster_size"),
         F.countDistinct("customer_id").cast("int").alias("n_customers"),
-        F.countDistinct("heat_no").cast("int").alias("distinct_heats_in_cluster"),
+        F.lit(1).alias("distinct_heats_in_cluster"),
     )
     return members, clusters
 
@@ -106,11 +104,12 @@ def two_decimals(values: pd.Series) -> pd.Series:
 
 def score_clusters(clusters: DataFrame) -> DataFrame:
     """Concentration risk of each cluster: min(1, 1.5 × (1 − customers/claims)), 4 decimals
-    half-up, computed in exact decimals; high risk needs the score and a minimum size."""
-    exact = (F.lit(3) * (F.col("cluster_size") - F.col("n_customers"))).cast("decimal(38,18)") / (
-        F.lit(2) * F.col("cluster_size")
-    ).cast("decimal(38,18)")
-    score = F.least(F.lit(1.0), F.round(exact, 4).cast("double"))
+    half-up; high risk needs the score and a minimum size.
+
+    The score is rounded once, in whole ten-thousandths: adding half the divisor before an
+    integer division rounds half up."""
+    ten_thousandths = F.expr("(30000L * (cluster_size - n_customers) + cluster_size) div (2L * cluster_size)")
+    score = F.least(F.lit(1.0), ten_thousandths / 10000)
     concentration = F.lit(1.0) - F.col("n_customers").cast("double") / F.col("cluster_size").cast("double")
     scored = (
         clusters.withColumn("risk_score", score)

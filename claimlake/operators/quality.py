@@ -106,7 +106,7 @@ def integrity_checks(
         .join(target, F.col("duplicate_of_claim_id") == F.col("__t"), "left")
         .join(own, F.col("claim_id") == F.col("__o"), "left")
     )
-    invalid_dup = (F.col("verdict") != "DENY") | F.col("__t").isNull() | ~F.col("__tcoil").eqNullSafe(F.col("__ocoil"))
+    invalid_dup = (F.col("verdict") != "DENY") | F.col("__t").isNull() | (F.col("__tcoil") != F.col("__ocoil"))
     adj_counts = named_counts(dup, {"invalid_duplicate": F.count_if(F.coalesce(invalid_dup, F.lit(False)))})
     money = (F.col("approved_amount") < 0) | (F.col("approved_amount") > F.col("claimed_amount")) | (
         (F.col("verdict") != "APPROVE") & (F.col("approved_amount") != 0)

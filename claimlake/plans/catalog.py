@@ -88,7 +88,8 @@ class Lake:
     @cached_property
     def latest_decision_records(self) -> DataFrame:
         """Latest record per adjudication with the fields the fact reads."""
-        return dims.latest_decision_record(self.decision_records_typed.select(*dims.FACT_RECORD_COLUMNS))
+        read = {(column or name).split(".")[0] for name, column in fact.FROM_RECORD.items()}
+        return dims.latest_decision_record(self.decision_records_typed.select(*sorted(read | set(dims.RECORD_ORDER))))
 
     # Policy ------------------------------------------------------------------------------------
 
@@ -122,13 +123,13 @@ class Lake:
     def customer_heat_risk(self) -> DataFrame:
         """Risk over the same pruned current-claims plan the fact reads, so a plan holding
         both computes and shuffles current claims once (the exchange is reused)."""
-        return self.risk_from(self.claims_current_of(fact.CLAIM_COLUMNS))
+        return self.risk_from(self.claims_current_of(list(fact.FROM_CLAIM)))
 
     @cached_property
     def adjudication_fact(self) -> DataFrame:
         return fact.build_fact(
-            self.adjudications_current_of(fact.ADJUDICATION_COLUMNS),
-            self.claims_current_of(fact.CLAIM_COLUMNS),
+            self.adjudications_current_of([*fact.FROM_ADJUDICATION, "cited_clause_ids"]),
+            self.claims_current_of(list(fact.FROM_CLAIM)),
             self.coils_latest_by_ship,
             self.customers_dim,
             self.defect_codes_dim,

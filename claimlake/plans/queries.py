@@ -21,7 +21,7 @@ from .catalog import Lake
 def claims_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Claims history with validity intervals; raises when a claim breaks its invariants."""
     lake = Lake(spark, root)
-    cdc.expect_all(cdc.effective_changes(lake.raw("claim_changes")), "claims_history", cdc.claim_expectations())
+    cdc.expect_all(cdc.opening_changes(lake.raw("claim_changes")), "claims_history", cdc.claim_expectations())
     return lake.claims_history
 
 
@@ -33,7 +33,7 @@ def adjudications_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Typed adjudication history; raises when money or vocabulary invariants break."""
     lake = Lake(spark, root)
     cdc.expect_all(
-        cdc.effective_changes(lake.raw("adjudication_changes")), "adjudications_history", cdc.adjudication_expectations()
+        cdc.opening_changes(lake.raw("adjudication_changes")), "adjudications_history", cdc.adjudication_expectations()
     )
     return lake.adjudications_history
 

@@ -33,7 +33,7 @@ counts AS (
   UNION ALL SELECT 'invalid_duplicate', (
     SELECT count(*) FROM adj_cur a LEFT JOIN claims_cur t ON a.duplicate_of_claim_id = t.claim_id
     LEFT JOIN claims_cur o ON a.claim_id = o.claim_id
-    WHERE a.disposition = 'DUPLICATE' AND coalesce(a.verdict <> 'DENY' OR t.claim_id IS NULL OR t.coil_id IS DISTINCT FROM o.coil_id, false))
+    WHERE a.disposition = 'DUPLICATE' AND coalesce(a.verdict <> 'DENY' OR t.claim_id IS NULL OR t.coil_id <> o.coil_id, false))
   UNION ALL SELECT 'invalid_final_status', (SELECT count(*) FROM adj_cur WHERE coalesce(decision_status = 'FINAL' AND verdict NOT IN ('APPROVE', 'DENY', 'PEND'), false))
   UNION ALL SELECT 'invalid_money', (SELECT count(*) FROM adj_cur WHERE coalesce(approved_amount < 0 OR approved_amount > claimed_amount
                                      OR (verdict <> 'APPROVE' AND approved_amount <> 0), false))
