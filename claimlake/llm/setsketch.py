@@ -19,6 +19,7 @@ Steps, none of which compares all members of a group with each other:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ BANDS, BAND_REGISTERS = 40, 6
 DEVIATIONS = 4.0
 #: Classes of a bucket that are compared as one block.
 BLOCK = 1024
+#: Pairs that are confirmed together, on average.
+TILE_PAIRS = 2000
 #: Bits of the sieve that picks the documents whose sets are needed.
 SIEVE_BITS = 1 << 20
 
@@ -143,20 +146,26 @@ def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets reach the threshold."""
+    """The pairs ``a``, ``b`` whose full sets reach the threshold.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    A set may stand in many pairs. So pairs are laid out in a grid of tiles by hashes of both
+    ids, and a set travels once to each tile that needs it, not once for each pair.
+    """
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        own = {i: np.frombuffer(s.as_py(), np.uint64) for i, s in zip(right["id"].to_pylist(), right["shingles"])}
+        keep = []
+        for a, b in zip(left["a"].to_pylist(), left["b"].to_pylist()):
+            x, y = own[a], own[b]
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(100 * both >= percent * (len(x) + len(y) - both))
+        return left.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = pairs.checkpoint()
+    side = F.lit(1 + math.isqrt(pairs.count() // TILE_PAIRS))
+    tiled = pairs.select("a", "b", F.pmod(F.xxhash64("a"), side).alias("row"), F.pmod(F.xxhash64("b"), side).alias("column"))
+    needed = tiled.select(F.col("row").alias("at_row"), F.col("column").alias("at_column"), F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
+    return tiled.groupBy("row", "column").cogroup(needed.groupBy("at_row", "at_column")).applyInArrow(run, "a long, b long")
 
 
 def link_components(links: DataFrame) -> DataFrame:
