@@ -40,22 +40,26 @@ def lexicon(docs: DataFrame) -> DataFrame:
     return counts.where((share >= LEAST_SHARE) & (share <= MOST_SHARE)).select("term")
 
 
-def fingerprints(texts: DataFrame, terms: DataFrame, key: list[str]) -> DataFrame:
-    """``key`` columns and ``fingerprint`` of each row of ``texts`` with a term of the lexicon.
+def fingerprints(texts: DataFrame, terms: DataFrame, key: list[str], carried: tuple[str, ...] = ()) -> DataFrame:
+    """``key`` and ``carried`` columns and ``fingerprint`` of each row of ``texts``.
 
     ``key`` identifies a row; the text is in ``text``. A fingerprint is a string of one hash for
-    each subset, or dashes where the text has no term of it. Rows that repeat a key count as one
-    text. Null and empty texts, and those without a term of the lexicon, give no row.
+    each subset, or dashes where the text has no term of it; null and empty texts have only
+    dashes. Rows that repeat a key count as one text.
     """
-    words = texts.select(*key, F.explode(_words("text")).alias("word"))
-    within = words.select(*key, F.xxhash64("word").alias("term")).join(F.broadcast(terms), "term")
-    held = within.groupBy(*key).agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    # An empty word ends every text, so that each has a row even without any term.
+    words = F.concat(_words("text"), F.array(F.lit("")))
+    rows = texts.select(*key, *carried, F.explode(F.coalesce(words, F.array(F.lit("")))).alias("word"))
+    within = rows.withColumn("term", F.xxhash64("word")).drop("word").join(F.broadcast(terms.union(terms.sparkSession.range(1).select(F.xxhash64(F.lit(""))))), "term")
+    held = within.groupBy(*key).agg(
+        *(F.first(c).alias(c) for c in carried), F.array_sort(F.array_remove(F.collect_set("term"), F.xxhash64(F.lit("")))).alias("terms")
+    )
 
     def subset_hash(number: int, thinning: int) -> Column:
         chosen = F.filter("terms", lambda t: F.pmod(F.xxhash64(t, F.lit(number)), F.lit(thinning)) == 0)
         return F.when(F.size(chosen) == 0, F.lit(_NOTHING)).otherwise(F.substring(F.md5(F.array_join(chosen, ",")), 1, HASH_DIGITS))
 
-    return held.select(*key, F.concat(*(subset_hash(k, t) for k, t in enumerate(SUBSETS))).alias("fingerprint"))
+    return held.select(*key, *carried, F.concat(*(subset_hash(k, t) for k, t in enumerate(SUBSETS))).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -173,7 +173,7 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     table = documents(spark, [*texts, texts[0], None, ""]).select("doc_id", "text")
     edited = table.where("doc_id < 150").select((F.col("doc_id") + 1000).alias("doc_id"), F.concat(F.expr("left(text, 800)"), F.lit(" new end")).alias("text"))
     prints = {r.doc_id: r.fingerprint for r in imatch.fingerprints(table.union(edited), imatch.lexicon(table), ["doc_id"]).collect()}
-    assert prints[0] == prints[150] and 151 not in prints and 152 not in prints
+    assert prints[0] == prints[150] and prints[151] == prints[152] == imatch.NO_TERMS
     pairs = spark.createDataFrame([(prints[i], prints[i + 1000], prints[(i + 1) % 150]) for i in range(150)], "a string, b string, c string")
     row = pairs.agg(F.avg(imatch.likeness(F.col("a"), F.col("b"))), F.avg(imatch.likeness(F.col("a"), F.col("c"))), F.min(imatch.likeness(F.col("a"), F.col("a")))).first()
     assert row[0] > 10 * row[1] and row[2] == 1
