@@ -12,7 +12,8 @@ Steps, none of which compares all members of a group with each other:
    shares most buckets with among those that lead a bucket. This is done once more with
    leaders from the largest component of each bucket. It finds most links.
 3. What is left in a bucket outside its largest component is held against the whole bucket, block
-   by block. The likelihood of the registers rules out pairs that can't reach the threshold.
+   by block. The likelihood of the registers rules out pairs that can't reach the threshold, and
+   a parity map of each set proves for most of the others that too many shingles differ.
 4. All links are confirmed on the full sets before they count.
 """
 
@@ -39,6 +40,8 @@ DEVIATIONS = 4.0
 BLOCK = 1024
 #: Pairs that are confirmed together, on average.
 TILE_PAIRS = 2000
+#: Bits of a parity map, a power of two.
+PARITY_BITS = 2048
 #: Bits of the sieve that picks the documents whose sets are needed.
 SIEVE_BITS = 1 << 20
 
@@ -83,6 +86,16 @@ def may_reach(threshold: float, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n
     return best - likelihood(threshold) <= DEVIATIONS**2 / 2
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """Bits (packed) that tell for each slot whether an odd number of hashes falls into it.
+
+    What two sets share cancels out, so the maps of two sets differ in at most as many bits as
+    there are shingles that only one of them has.
+    """
+    slots = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=PARITY_BITS) % 2 == 1)
+
+
 def _blob(x: np.ndarray) -> bytes:
     return x.tobytes()
 
@@ -206,25 +219,39 @@ def _most_shared(members: DataFrame) -> DataFrame:
     return shared.groupBy("id").agg(F.max_by("lead", F.struct("n", -F.col("lead"))).alias("a")).withColumnRenamed("id", "b")
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """``id`` and ``parity`` of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = [_blob(parity_map(np.frombuffer(s.as_py(), np.uint64))) for s in batch["shingles"]]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(maps, pa.binary())], names=["id", "parity"])
+
+    return sets.select("id", "shingles").mapInArrow(run, "id long, parity binary")
+
+
 def _remaining_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that share a bucket, aren't connected yet and may reach the threshold."""
 
     def side(members: list[dict]) -> tuple[np.ndarray, ...]:
         ids, sizes, owners = (np.array([m[k] for m in members], np.int64) for k in ("id", "n_shingles", "component"))
         sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(-1, REGISTERS)
-        return ids, sizes, owners, sketches, np.array([band_keys(s) for s in sketches])
+        parities = np.frombuffer(b"".join(m["parity"] for m in members), np.uint8).reshape(-1, PARITY_BITS // 8)
+        return ids, sizes, owners, sketches, parities, np.array([band_keys(s) for s in sketches])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
             found = [np.empty((2, 0), np.int64)]
-            ids, sizes, owners, sketches, keys = side(row["every"])
-            for i, n, owner, own, own_keys in zip(*side(row["apart"])):
+            ids, sizes, owners, sketches, parities, keys = side(row["every"])
+            for i, n, owner, own, own_parity, own_keys in zip(*side(row["apart"])):
                 # Two classes that both stand apart meet twice; one meeting counts.
                 near = (owners != owner) & ((owners == row["main"]) | (i < ids))
                 near = np.flatnonzero(near & (100 * np.minimum(n, sizes) >= percent * np.maximum(n, sizes)))
                 # A pair is judged in the first bucket that it shares.
                 near = near[(keys[near] == own_keys).argmax(axis=1) == row["band"]]
                 near = near[may_reach(percent / 100, own[None], sketches[near], n, sizes[near])]
+                differ = np.bitwise_count(parities[near] ^ own_parity).sum(axis=1, dtype=np.int64)
+                near = near[(100 + percent) * differ <= (100 - percent) * (n + sizes[near])]
                 found.append(np.sort(np.stack([np.full(len(near), i), ids[near]]), axis=0))
             a, b = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -232,7 +259,7 @@ def _remaining_pairs(members: DataFrame, classes: DataFrame, percent: int) -> Da
     members = members.drop("lead").join(classes, "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK))
     )
-    member = F.collect_list(F.struct("id", "n_shingles", "component", "sketch"))
+    member = F.collect_list(F.struct("id", "n_shingles", "component", "sketch", "parity"))
     every = members.groupBy("band", "key", "main", "block").agg(member.alias("every")).drop("block")
     apart = members.where("component != main").groupBy("band", "key", "block").agg(member.alias("apart")).drop("block")
     return every.join(apart, ["band", "key"]).mapInArrow(run, "a long, b long")
@@ -259,7 +286,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     apart = _largest(buckets, link_components(links)).where("component != main")
     links = links.union(_confirmed(_most_shared(apart), sets, percent)).checkpoint()
     members = _largest(buckets, link_components(links)).checkpoint()
-    links = links.union(_confirmed(_remaining_pairs(members, classes.drop("set_hash"), percent), sets, percent))
+    known = classes.drop("set_hash").join(_parities(sets), "id")
+    links = links.union(_confirmed(_remaining_pairs(members, known, percent), sets, percent))
     return (
         described.drop("sketch").join(classes.select("set_hash", "id"), "set_hash", "left")
         .join(link_components(links), "id", "left")

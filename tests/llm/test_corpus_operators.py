@@ -97,6 +97,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert setsketch.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_parity_maps_never_differ_more_than_their_sets():
+    random_hashes = np.random.default_rng(3).integers(0, 2**64, 6000, dtype=np.uint64)
+    for size, shared in [(0, 0), (1, 1), (150, 120), (3000, 100)]:
+        a, b = random_hashes[:size], random_hashes[size - shared : 2 * size - shared]
+        differ = np.bitwise_count(setsketch.parity_map(a) ^ setsketch.parity_map(b)).sum()
+        assert differ <= 2 * (size - shared) and (differ > 0) == (size > shared)
+
+
 def test_language_filters_judge_held_out_texts(spark):
     words = {"aa": "lorum ipsem dolar", "bb": "grünt weiß schöf", "cc": "кот дом лес"}  # made-up languages
     random.seed(5)
