@@ -33,14 +33,18 @@ PATTERNS = ["duplicate", "fraud_cluster", "supplier_attributable", "over_claim",
 CRITICAL_STRATA = ["duplicate", "in_spec_deny", "warranty_exclusion", "over_claim"]
 
 
-def gold_labels(adj_history: DataFrame, claims_history: DataFrame) -> DataFrame:
-    """Final human-era adjudication versions paired with the claim version valid when decided."""
+def gold_labels(adj_history: DataFrame, claims_history: DataFrame, with_version: bool = False) -> DataFrame:
+    """Final human-era adjudication versions paired with the claim version valid when decided.
+
+    ``with_version`` adds that claim version as a struct ``version``.
+    """
+    version = [F.struct(*(c for c in claims_history.columns if not c.startswith("__"))).alias("version")] if with_version else []
     cand = adj_history.filter(
         (F.col("decision_status") == "FINAL") & F.col("finalized_at").isNotNull() & F.col("idempotency_key").isNull()
     ).alias("a")
     c = claims_history.select(
         F.col("claim_id").alias("c_claim_id"), "claim_type", "claim_date",
-        F.col("__START_AT").alias("c_start"), F.col("__END_AT").alias("c_end"),
+        F.col("__START_AT").alias("c_start"), F.col("__END_AT").alias("c_end"), *version,
     )
     j = cand.join(
         c,
@@ -53,6 +57,7 @@ def gold_labels(adj_history: DataFrame, claims_history: DataFrame) -> DataFrame:
     return best.select(
         "adjudication_id", F.col("a.claim_id").alias("claim_id"), "claim_type", "claim_date", "verdict", "disposition",
         "approved_amount", "cited_clause_ids", "duplicate_of_claim_id", "finalized_at", "fraud_cluster_id",
+        *(["version"] if with_version else []),
     )
 
 

@@ -30,26 +30,32 @@ TONNAGE_TOLERANCE = 0.001
 LINKAGE_COLUMNS = ["claim_id", "is_duplicate", "duplicate_of_claim_id", "similarity", "candidates"]
 
 
-def duplicate_linkage(claims: DataFrame) -> DataFrame:
+COMPARED = ["row", "claim_id", "coil_id", "claim_date", "defect_code", "claimed_tonnage", "freight", "grams"]
+
+
+def _comparable(claims: DataFrame, key: str) -> DataFrame:
+    """What linkage compares, of claims with a coil and a date; ``row`` is the value of ``key``."""
+    return claims.filter(F.col("coil_id").isNotNull() & F.col("claim_date").isNotNull()).select(
+        F.col(key).alias("row"), "claim_id", "coil_id", "claim_date", "defect_code", "claimed_tonnage",
+        F.coalesce(F.col("claimed_freight"), F.lit(0).cast("decimal(18,2)")).alias("freight"),
+        trigram_set(F.col("defect_narrative")).alias("grams"),
+    )
+
+
+def duplicate_linkage(claims: DataFrame, others: DataFrame | None = None, key: str = "claim_id") -> DataFrame:
     """For every claim, the earlier claim it duplicates (if any).
 
     Candidates share the coil and are 0..7 days older (same-day pairs may link both ways).
     The 25 most similar candidates (ties by claim id) are considered; a candidate matches
     with equal defect code, freight within a cent (NULL freight is 0), tonnage within a
-    kilogram and narrative similarity of at least 0.9.
+    kilogram and narrative similarity of at least 0.9. Candidates come from ``others``, by default
+    from ``claims`` itself; ``key`` identifies a row of ``claims``.
     """
-    base = claims.select(
-        "claim_id", "coil_id", "claim_date", "defect_code", "claimed_tonnage",
-        F.coalesce(F.col("claimed_freight"), F.lit(0).cast("decimal(18,2)")).alias("freight"),
-        trigram_set(F.col("defect_narrative")).alias("grams"),
-    )
-    probes = base.filter(F.col("coil_id").isNotNull() & F.col("claim_date").isNotNull()).select(
-        *[F.col(c).alias("x_" + c) for c in base.columns],
+    probes = _comparable(claims, key).select(
+        *[F.col(c).alias("x_" + c) for c in COMPARED],
         F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_DAYS))).alias("back"),
     ).withColumn("x_probe_date", F.date_sub(F.col("x_claim_date"), F.col("back")))
-    targets = base.filter(F.col("coil_id").isNotNull() & F.col("claim_date").isNotNull()).select(
-        *[F.col(c).alias("c_" + c) for c in base.columns]
-    )
+    targets = _comparable(claims if others is None else others, "claim_id").select(*[F.col(c).alias("c_" + c) for c in COMPARED])
     pairs = probes.join(
         targets,
         (F.col("x_coil_id") == F.col("c_coil_id"))
@@ -57,7 +63,7 @@ def duplicate_linkage(claims: DataFrame) -> DataFrame:
         & (F.col("x_claim_id") != F.col("c_claim_id")),
     )
     pairs = pairs.withColumn("sim", jaccard(F.col("x_grams"), F.col("c_grams")))
-    w = Window.partitionBy("x_claim_id").orderBy(F.col("sim").desc(), F.col("c_claim_id").asc())
+    w = Window.partitionBy("x_row").orderBy(F.col("sim").desc(), F.col("c_claim_id").asc())
     top = pairs.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= MAX_CANDIDATES)
     match = (
         (F.col("x_defect_code") == F.col("c_defect_code"))
@@ -66,15 +72,15 @@ def duplicate_linkage(claims: DataFrame) -> DataFrame:
         & (F.col("sim") >= F.lit(SIMILARITY_THRESHOLD))
     )
     match = F.coalesce(match, F.lit(False))
-    per_claim = top.groupBy(F.col("x_claim_id").alias("claim_id")).agg(
+    per_claim = top.groupBy(F.col("x_row").alias(key)).agg(
         F.count(F.lit(1)).cast("int").alias("candidates"),
         F.min_by(F.col("c_claim_id"), F.when(match, F.col("rn"))).alias("duplicate_of_claim_id"),
         F.min_by(F.col("sim"), F.when(match, F.col("rn"))).alias("__match_sim"),
         F.min_by(F.col("sim"), F.col("rn")).alias("__best_sim"),
     )
-    out = claims.select("claim_id").join(per_claim, "claim_id", "left")
+    out = claims.select(key).join(per_claim, key, "left")
     return out.select(
-        "claim_id",
+        key,
         F.col("duplicate_of_claim_id").isNotNull().alias("is_duplicate"),
         "duplicate_of_claim_id",
         F.coalesce(F.col("__match_sim"), F.col("__best_sim")).alias("similarity"),

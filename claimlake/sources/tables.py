@@ -77,10 +77,19 @@ SCHEMAS_DDL = {
 
 RAW_TABLES = list(SCHEMAS_DDL)
 
+# Tables that other services deliver beside the raw ones.
+DELIVERED_DDL = {
+    "prior_claims_corpus": "claim_id string, coil_id string, grade string, coating_class string, defect_code string, "
+    "defect_narrative string, claim_date date, verdict string, approved_amount decimal(18,2), "
+    "embedding array<float>, narrative_sha256 string, embedding_provenance string, embedded_at timestamp",
+    "narrative_conflicts": "adjudication_id string, claim_id string, clause string, narrative_quote string, "
+    "structured_field string",
+}
+
 
 def schema_of(name: str) -> StructType:
-    """The declared schema of a raw table."""
-    return StructType.fromDDL(SCHEMAS_DDL[name])
+    """The declared schema of a raw or delivered table."""
+    return StructType.fromDDL((SCHEMAS_DDL | DELIVERED_DDL)[name])
 
 
 def location(root: str, name: str) -> str:
