@@ -298,10 +298,9 @@ def outbox_relay_drain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_drill_through(spark: SparkSession, root: str) -> DataFrame:
-    """Drill-through of every current claim id against the claims_current source."""
+    """Look up every claim that ever changed among the current claims; deleted ones aren't found."""
     lake = Lake(spark, root)
-    out = ledger.drill_through("claims_current", lake.claims_current, lake.claims_current.select("claim_id"))
-    return out.select("source", "record_key", "found")
+    return ledger.drill_through("claims_current", lake.claims_current, lake.raw("claim_changes").select("claim_id"))
 
 
 # Events ---------------------------------------------------------------------------------------------

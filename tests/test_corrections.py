@@ -1,6 +1,7 @@
 """Results worked out by hand for rules that are easy to get subtly wrong."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,18 @@ def test_drill_through_keeps_null_columns(spark):
     assert found.record == '{"claim_id":"c1","coil_id":null}'
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_changed_claim_is_looked_up(spark, data_dir, folder):
+    rows = q.record_drill_through(spark, f"{data_dir}/{folder}").collect()
+    changed = spark.read.parquet(f"{data_dir}/{folder}/claim_changes.parquet").select("claim_id").distinct()
+    current = {r.claim_id: r.coil_id for r in q.claims_current(spark, f"{data_dir}/{folder}").collect()}
+    assert sorted(r.record_key for r in rows) == sorted(r.claim_id for r in changed.collect())
+    assert {r.record_key for r in rows if r.found} == set(current)
+    for r in rows:
+        record = json.loads(r.record) if r.found else None
+        assert record is None or (record["claim_id"], record["coil_id"]) == (r.record_key, current[r.record_key])
+
+
 
 def test_fingerprint_ignores_order_but_not_content(spark):
     rows = [(i, None if i % 3 else str(i)) for i in range(50)]
