@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 #: Band of the share of documents that hold a term. The lower end bounds the lexicon: it has at
 #: most (mean number of distinct terms) / LEAST_SHARE terms, however many documents there are.
 LEAST_SHARE, MOST_SHARE = 0.002, 0.15
+#: Slots for hashes of repeated texts. Every task holds the slots in use.
+SLOTS = 1 << 20
 #: Each subset keeps a term with probability 1 / thinning.
 SUBSETS = [thinning for thinning in (16, 48, 144) for _ in range(8)]
 HASH_DIGITS = 8
@@ -28,13 +30,26 @@ def _words(text: str) -> Column:
     return F.split(F.lower(F.translate(text, ".,;:!?\n\t", " " * 8)), " ")
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once, told by a 64-bit hash.
+
+    Only texts that share a slot with the hash of a repeated one are grouped, so most stay where
+    they are.
+    """
+    hashed = docs.select("text", F.xxhash64("text").alias("hash")).withColumn("slot", F.pmod("hash", F.lit(SLOTS)))
+    repeated = F.broadcast(hashed.groupBy("hash", "slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("slot").distinct())
+    grouped = hashed.join(repeated, "slot", "left_semi").groupBy("hash").agg(F.first("text").alias("text"))
+    return hashed.join(repeated, "slot", "left_anti").select("text").union(grouped.select("text"))
+
+
 def lexicon(docs: DataFrame) -> DataFrame:
     """``term`` (64-bit hash) of all terms whose document frequency lies in the band.
 
-    Counts all rows of ``text``; a term counts once in a document.
+    Copies of a ``text`` count as one document, else a text with many copies would lose all its
+    terms. A term counts once in a document.
     """
-    total = docs.agg(F.count(F.lit(1))).scalar()
-    rows = docs.select(F.explode(F.array_distinct(_words("text"))).alias("word"))
+    total = docs.agg(F.count_distinct(F.xxhash64("text"))).scalar()
+    rows = _distinct_texts(docs).select(F.explode(F.array_distinct(_words("text"))).alias("word"))
     counts = rows.where("word != ''").select(F.xxhash64("word").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     share = F.col("n") / total
     return counts.where((share >= LEAST_SHARE) & (share <= MOST_SHARE)).select("term")

@@ -185,3 +185,13 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     pairs = spark.createDataFrame([(prints[i], prints[i + 1000], prints[(i + 1) % 150]) for i in range(150)], "a string, b string, c string")
     row = pairs.agg(F.avg(imatch.likeness(F.col("a"), F.col("b"))), F.avg(imatch.likeness(F.col("a"), F.col("c"))), F.min(imatch.likeness(F.col("a"), F.col("a")))).first()
     assert row[0] > 10 * row[1] and row[2] == 1
+
+
+def test_a_text_with_many_copies_keeps_its_terms(spark):
+    random.seed(3)
+    texts = [" ".join(f"t{random.randrange(3000)}" for _ in range(100)) for _ in range(100)]
+    alone, copied = documents(spark, texts), documents(spark, texts + texts[:1] * 50)
+    terms = {r.term for r in imatch.lexicon(copied).collect()}
+    assert terms and terms == {r.term for r in imatch.lexicon(alone).collect()}
+    prints = {r.fingerprint for r in imatch.fingerprints(copied.where("doc_id = 0 or doc_id >= 100"), imatch.lexicon(copied), ["doc_id"]).collect()}
+    assert len(prints) == 1 and prints != {imatch.NO_TERMS}
