@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 LEAST_SHARE, MOST_SHARE = 0.002, 0.15
 #: Slots for hashes of repeated texts. Every task holds the slots in use.
 SLOTS = 1 << 20
-#: Each subset keeps a term with probability 1 / thinning.
-SUBSETS = [thinning for thinning in (16, 48, 144) for _ in range(8)]
+#: Each subset keeps a term with probability 1 / thinning. A text is told by the subsets that hold
+#: only a few of its terms, so long texts need the thinnest and short ones the others.
+THINNINGS = (16, 48, 144, 432, 1296, 3888)
+#: Subsets of one thinning; they have no term in common.
+SLICES = 8
 HASH_DIGITS = 8
 _NOTHING = "-" * HASH_DIGITS
 #: Fingerprint of a text without any term of the lexicon.
-NO_TERMS = _NOTHING * len(SUBSETS)
+NO_TERMS = _NOTHING * len(THINNINGS) * SLICES
 
 
 def _words(text: str) -> Column:
@@ -70,17 +73,25 @@ def fingerprints(texts: DataFrame, terms: DataFrame, key: list[str], carried: tu
         *(F.first(c).alias(c) for c in carried), F.array_sort(F.array_remove(F.collect_set("term"), F.xxhash64(F.lit("")))).alias("terms")
     )
 
-    def subset_hash(number: int, thinning: int) -> Column:
-        chosen = F.filter("terms", lambda t: F.pmod(F.xxhash64(t, F.lit(number)), F.lit(thinning)) == 0)
+    def slice_of(term: Column, thinning: int) -> Column:
+        return F.pmod(F.xxhash64(term, F.lit(thinning)), F.lit(thinning))
+
+    def in_slices(thinning: int) -> Column:
+        return F.filter("terms", lambda t: slice_of(t, thinning) < SLICES)
+
+    def slice_hash(thinning: int, number: int) -> Column:
+        chosen = F.filter(f"terms_{thinning}", lambda t: slice_of(t, thinning) == number)
         return F.when(F.size(chosen) == 0, F.lit(_NOTHING)).otherwise(F.substring(F.md5(F.array_join(chosen, ",")), 1, HASH_DIGITS))
 
-    return held.select(*key, *carried, F.concat(*(subset_hash(k, t) for k, t in enumerate(SUBSETS))).alias("fingerprint"))
+    # The terms of any slice are picked first, so the slices of a thinning don't each go through all terms.
+    picked = held.withColumns({f"terms_{n}": in_slices(n) for n in THINNINGS})
+    return picked.select(*key, *carried, F.concat(*(slice_hash(n, k) for n in THINNINGS for k in range(SLICES))).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among the subsets of which either fingerprint has a term; 0 if a side is null."""
     pairs = F.transform(
-        F.sequence(F.lit(0), F.lit(len(SUBSETS) - 1)),
+        F.sequence(F.lit(0), F.lit(len(THINNINGS) * SLICES - 1)),
         lambda k: F.struct(a.substr(k * HASH_DIGITS + 1, F.lit(HASH_DIGITS)).alias("a"), b.substr(k * HASH_DIGITS + 1, F.lit(HASH_DIGITS)).alias("b")),
     )
     used = F.filter(pairs, lambda p: (p["a"] != _NOTHING) | (p["b"] != _NOTHING))

@@ -195,3 +195,14 @@ def test_a_text_with_many_copies_keeps_its_terms(spark):
     assert terms and terms == {r.term for r in imatch.lexicon(alone).collect()}
     prints = {r.fingerprint for r in imatch.fingerprints(copied.where("doc_id = 0 or doc_id >= 100"), imatch.lexicon(copied), ["doc_id"]).collect()}
     assert len(prints) == 1 and prints != {imatch.NO_TERMS}
+
+
+def test_fingerprints_tell_edits_of_long_texts(spark):
+    random.seed(4)
+    texts = [" ".join(f"t{random.randrange(20000)}" for _ in range(1500)) for _ in range(60)]
+    table = documents(spark, texts).select("doc_id", "text")
+    edited = table.select((F.col("doc_id") + 1000).alias("doc_id"), F.concat(F.expr("left(text, 6000)"), F.lit(" new end")).alias("text"))
+    prints = {r.doc_id: r.fingerprint for r in imatch.fingerprints(table.union(edited), imatch.lexicon(table), ["doc_id"]).collect()}
+    pairs = spark.createDataFrame([(prints[i], prints[i + 1000], prints[(i + 1) % 60]) for i in range(60)], "a string, b string, c string")
+    near, other = pairs.agg(F.avg(imatch.likeness(F.col("a"), F.col("b"))), F.avg(imatch.likeness(F.col("a"), F.col("c")))).first()
+    assert near > 0.12 and other < 0.01
