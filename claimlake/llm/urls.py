@@ -1,7 +1,8 @@
 """URL filter from a tree of path templates, written with DataFrame functions only.
 
-A site's addresses follow few patterns. For each host, path segments that many addresses share
-stay as they are and all others become wildcards, which gives templates such as ``/en/*``. A
+A site's addresses follow few patterns. For each host, path segments that many addresses share, or
+whose pages are better or worse than the others at that place, stay as they are and all others
+become wildcards, which gives templates such as ``/en/*``. A
 template is judged by the share of good pages among its labelled ones. Where a branch is no
 different from its siblings, statistically, they are judged together; and where there are few
 labels, the share is smoothed towards that of all pages.
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 #: A segment is kept if at least this many addresses, and this share of its host's, have it there.
 SEGMENT_COUNT, SEGMENT_SHARE = 3, 0.02
+#: A smaller share is enough if its labels differ from the others'; with fewer labels than this, the
+#: test of that says nothing.
+SEGMENT_LABELS = 5
 #: Labels that the overall share weighs in a template's, and the share below which it is blocked.
 PRIOR_LABELS, LEAST_PURITY = 10, 0.5
 #: Deviations beyond which a branch differs from its siblings.
@@ -47,22 +51,42 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(fits(rule), F.lit(rule)) for rule in ordered)) if rules else F.lit(None).cast("string")
 
 
+def _differs(good: Column, n: Column, all_good: Column, all_n: Column) -> Column:
+    """Whether the share of good pages among ``n`` labels differs from that among the others of ``all_n``.
+
+    False without labels on either side.
+    """
+    others = all_n - n
+    pooled = F.try_divide(all_good, all_n)
+    gap = F.abs(F.try_divide(good, n) - F.try_divide(all_good - good, others))
+    chance = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), others)))
+    return F.coalesce(gap > DIFFERENT * chance, F.lit(False))
+
+
 def _templates(addresses: DataFrame) -> DataFrame:
-    """``host``, ``path``, ``template`` and ``branch`` (the template without its last fixed segment)."""
-    segments = addresses.select("host", "path", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
-    counts = segments.groupBy("host", "depth", "segment").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("host", "depth").agg(F.sum("n").alias("total"))
+    """``host``, ``path``, ``good``, ``n``, ``template`` and ``branch`` (the template without its last fixed segment).
+
+    ``addresses`` has ``host``, ``path`` and its numbers of labels, ``n``, and of good ones.
+    """
+    segments = addresses.select("*", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
+    sums = [F.sum("good").alias("good"), F.sum("n").alias("n")]
+    counts = segments.groupBy("host", "depth", "segment").agg(F.count(F.lit(1)).alias("pages"), *sums)
+    totals = counts.groupBy("host", "depth").agg(
+        F.sum("pages").alias("all_pages"), F.sum("good").alias("all_good"), F.sum("n").alias("all_n")
+    )
+    large = F.col("pages") >= SEGMENT_SHARE * F.col("all_pages")
+    distinct = (F.col("n") >= SEGMENT_LABELS) & _differs(*map(F.col, ("good", "n", "all_good", "all_n")))
     fixed = (
-        counts.where(F.col("n") >= SEGMENT_COUNT).join(totals, ["host", "depth"]).where(F.col("n") >= SEGMENT_SHARE * F.col("total"))
+        counts.where(F.col("pages") >= SEGMENT_COUNT).join(totals, ["host", "depth"]).where(large | distinct)
         .select("host", "depth", "segment", F.col("segment").alias("kept"))
     )
-    steps = segments.join(fixed, ["host", "depth", "segment"], "left").groupBy("host", "path").agg(
+    steps = segments.join(fixed, ["host", "depth", "segment"], "left").groupBy("host", "path", "good", "n").agg(
         F.array_sort(F.collect_list(F.struct("depth", F.coalesce("kept", F.lit("*")).alias("name")))).alias("steps")
     )
     names = F.transform("steps", lambda s: s["name"])
     last = F.array_max(F.transform("steps", lambda s: F.when(~s["name"].isin("*", ""), s["depth"])))
     siblings = F.transform("steps", lambda s: F.when(s["depth"] == last, F.lit("*")).otherwise(s["name"]))
-    return steps.select("host", "path", F.array_join(names, "/").alias("template"), F.array_join(siblings, "/").alias("branch"))
+    return steps.select("host", "path", "good", "n", F.array_join(names, "/").alias("template"), F.array_join(siblings, "/").alias("branch"))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -74,20 +98,15 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) ->
     empty host and path. Repeated rows are judged alike; without labels all templates pass.
     """
     placed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    templates = _templates(placed.select("host", "path").distinct())
     marks = labelled.where("good is not null and url is not null").select(
         host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("good").cast("long").alias("good")
     ).groupBy("host", "path").agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("n"))
-    known = templates.join(marks, ["host", "path"], "left").groupBy("host", "template", "branch").agg(
-        F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")
-    )
+    addresses = placed.select("host", "path").distinct().join(marks, ["host", "path"], "left").fillna(0, ["good", "n"])
+    templates = _templates(addresses)
+    known = templates.groupBy("host", "template", "branch").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     branches = known.groupBy("host", "branch").agg(F.sum("good").alias("all_good"), F.sum("n").alias("all_n"))
     overall = marks.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("n")), F.lit(1.0))).scalar()
-    others, other_good = F.col("all_n") - F.col("n"), F.col("all_good") - F.col("good")
-    pooled = F.try_divide("all_good", "all_n")
-    gap = F.abs(F.try_divide("good", "n") - F.try_divide(other_good, others))
-    chance = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "n") + F.try_divide(F.lit(1), others)))
-    own = F.coalesce(gap > DIFFERENT * chance, F.lit(False))  # null without labels on either side
+    own = _differs(*map(F.col, ("good", "n", "all_good", "all_n")))
     good, n = F.when(own, F.col("good")).otherwise(F.col("all_good")), F.when(own, F.col("n")).otherwise(F.col("all_n"))
     purity = known.join(branches, ["host", "branch"]).select(
         "host", "template", ((good + PRIOR_LABELS * overall) / (n + PRIOR_LABELS)).alias("purity")

@@ -157,6 +157,14 @@ def test_urls_follow_rules_then_templates(spark):
     assert (found[81].path, found[81].rule) == ("", None) and (found[82].host, found[83].host) == ("", "")
 
 
+def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
+    # 100 sections of one host, each with 1 % of its pages; those of every tenth are bad.
+    addresses = [(s * 20 + i, f"http://a.org/s{s}/{i}-{s}", int(s % 10 != 0)) for s in range(100) for i in range(20)]
+    pages = spark.createDataFrame(addresses, "page_id long, url string, good int")
+    found = urls.judge_urls(pages.select("page_id", "url"), pages.where("page_id % 2 = 0").select("url", "good"), {}).collect()
+    assert {r.page_id: r.verdict for r in found} == {i: "allow" if good else "block" for i, _, good in addresses}
+
+
 @pytest.mark.parametrize("old", [[0, 1, 2], [None], [0, 9]])
 def test_resharding_balances_and_keeps_copies_together(spark, tmp_path, old):
     texts = [f"text {i % 900} " * (i % 900 % 7 + 1) for i in range(1800)] + [None, ""]
