@@ -17,7 +17,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Blocks of the whole table. Their number bounds what the driver plans with.
+#: Blocks of the whole table. Their number bounds what the driver plans with; if some outweigh a
+#: shard, there are up to as many for their texts, and for the copies of texts that do so alone.
 BLOCKS = 4096
 #: Documents of a shard that are numbered together.
 NUMBERED_ROWS = 100_000
@@ -123,8 +124,14 @@ def reshard(docs: DataFrame, shards: int, path: str) -> DataFrame:
     total = sum(size for _, _, size in blocks)
     outsized = sorted({block for _, block, size in blocks if size > total // shards})
     if outsized:
-        part = BLOCKS + F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
-        placed = placed.withColumn("_block", F.when(F.col("_block").isin(outsized), part).otherwise(F.col("_block")))
+        text, within = F.xxhash64("text"), F.col("_block").isin(outsized)
+        sizes = placed.where(within).groupBy("shard", text.alias("hash")).agg(F.sum(size_of(F.col("text"))).alias("size"))
+        # Fewer than there are new shards, as each outweighs one.
+        copied = sorted({r.hash for r in sizes.where(F.col("size") > total // shards).collect()})
+        by_row = BLOCKS + F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
+        by_text = 2 * BLOCKS + F.pmod(F.xxhash64("text", F.lit(1)), F.lit(BLOCKS)).cast("int")
+        parts = F.when(text.isin(copied), by_row).otherwise(by_text)
+        placed = placed.withColumn("_block", F.when(within, parts).otherwise(F.col("_block")))
         blocks = measured(placed)
     moves = plan_moves(blocks, shards) if blocks else {}
     affected = sorted({old for old, _ in moves} | set(moves.values()))

@@ -176,6 +176,20 @@ def test_resharding_balances_and_keeps_copies_together(spark, tmp_path, old):
     assert all(sorted(own) == list(range(len(own))) for _, own in placed.groupby("shard").slot)
 
 
+def test_resharding_splits_only_the_text_that_outweighs_a_shard(spark, tmp_path):
+    numbers = spark.range(40000).select(F.concat(F.lit("text "), "id").alias("text"))
+    heavy = "text 0"
+    block = numbers.where(F.col("text") == heavy).select(resharding.block_of(F.col("text"))).first()[0]
+    beside = [r.text for r in numbers.where((resharding.block_of(F.col("text")) == block) & (F.col("text") != heavy)).collect()]
+    assert beside
+    docs = documents(spark, [heavy] * 3000 + beside * 20 + [f"other {i}" for i in range(1000)]).withColumn("shard", F.lit(0))
+    placed = resharding.reshard(docs, 4, str(tmp_path / "shards")).toPandas()
+    sizes = placed.text.str.len().add(1).groupby(placed.shard).sum()
+    shards = placed.groupby("text").shard.nunique()
+    assert len(placed) == docs.count() and sizes.max() < 1.1 * sizes.min()
+    assert shards[heavy] > 1 and shards.drop(heavy).max() == 1
+
+
 def test_flow_moves_the_fewest_bytes():
     flow = resharding.minimum_cost_flow({0: 60, 1: 30, 2: 0}, {0: 30, 1: 30, 2: 30})
     assert flow == {(0, 0): 30, (1, 1): 30, (0, 2): 30}
