@@ -33,9 +33,16 @@ def documents_in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: s
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest doc_id."""
-    dropped = setsketch.near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: one with the smallest doc_id.
+
+    Rows that repeat a doc_id are one document. So are rows of equal text without doc_id; they are
+    kept only if no near duplicate has one.
+    """
+    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    judged = setsketch.near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), words=5, percent=80)
+    dropped = judged.where("not kept").select(F.col("doc_id").alias("_id"))
+    return named.join(dropped, "_id", "left_anti").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from claimlake.llm import bitplanes, bpe, imatch, language, neighbours, packing, quality, resharding, setsketch, urls
 from claimlake.llm.queries import tokenizer_file
 
@@ -97,6 +98,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert setsketch.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_repeated_and_unnamed_copies(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(30)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "a"), (3, "b"), (None, "c"), (None, "c"), (None, "d")]
+    docs = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert sorted(((r.text[0], r.doc_id) for r in kept), key=str) == [("a", 1), ("b", 3), ("c", None), ("d", None)]
+
+
 def test_parity_maps_never_differ_more_than_their_sets():
     random_hashes = np.random.default_rng(3).integers(0, 2**64, 6000, dtype=np.uint64)
     for size, shared in [(0, 0), (1, 1), (150, 120), (3000, 100)]:
