@@ -130,14 +130,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5) -> DataFra
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is an SQL condition on ``vec_id``.
     The score is the cosine in double precision; ties go to the smaller vec_id. Vectors that are
     null, zero, empty or hold null or non-finite numbers take no part, nor do rows without id.
-    Vectors of different length are never compared. Rows that repeat an id count as one. A query
-    whose buckets hold fewer than ``k`` vectors is compared with all vectors.
+    Vectors of different length are never compared. Rows that repeat an id count as one, the one with the
+    least embedding. A query whose buckets hold fewer than ``k`` vectors is compared with all vectors.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = (
         vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
         .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+        # Repeats would take the places of other neighbours within a block.
+        .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     )
     queries = usable.where(is_query).hint("rebalance")
     found = _search(queries, usable, k, TABLES, PROBES).checkpoint()

@@ -154,6 +154,13 @@ def test_nearest_neighbours_reach_recall_and_break_ties(spark):
     assert {r.vec_id for r in few.collect()} == {1, 2}
 
 
+def test_repeated_vectors_push_out_no_neighbours(spark):
+    # Vector 1 is nearest to vector 0 and has twenty rows.
+    rows = [(i, [1.0, i / 100]) for i in [0, *[1] * 20, 2, 3, 4, 5, 6]]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0", k=5)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
 def test_urls_follow_rules_then_templates(spark):
     addresses = [f"http://a.org/{part}/{i}" for part in ("news", "spam") for i in range(40)]
     addresses += ["HTTP://Sub.Example.COM/en/1?q", "https://example.com", None, "no scheme", "http://a.org/news/1"]
