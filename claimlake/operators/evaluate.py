@@ -96,13 +96,20 @@ def entity_safe_holdout(gold: DataFrame, size: int = 75, minimum: int = 10) -> D
     Families (a claim and its duplicates) are read once, newest first, until the holdout is full.
     Room for strata that still lack rows is set aside: a family is taken if what it adds beyond
     those needs fits into the rest. Raises ValueError if no more families are left before that.
+    A family that doesn't fit rules out all later ones with the same number of rows in each
+    stratum, so only the newest ``size`` of those are read.
     """
     labelled = gold.join(stratum_labels(gold).select("adjudication_id", "outcome_stratum"), "adjudication_id")
     labelled = labelled.withColumn("entity", F.coalesce(F.col("duplicate_of_claim_id"), F.col("claim_id")))
+    alike = Window.partitionBy("strata").orderBy(F.desc("at"), "entity")
     families = (
         labelled.groupBy("entity", "outcome_stratum").agg(F.count(F.lit(1)).alias("n"), F.max("finalized_at").alias("at"))
-        .groupBy("entity").agg(F.map_from_entries(F.collect_list(F.struct(F.coalesce("outcome_stratum", F.lit("")), "n"))).alias("strata"), F.max("at").alias("at"))
-        .orderBy(F.desc("at"), "entity").select("entity", "strata")
+        .groupBy("entity").agg(
+            F.array_sort(F.collect_list(F.struct(F.coalesce("outcome_stratum", F.lit("")).alias("stratum"), "n"))).alias("strata"),
+            F.sum("n").alias("rows"), F.max("at").alias("at"),
+        )
+        .where(F.col("rows") <= size).withColumn("place", F.row_number().over(alike)).where(F.col("place") <= size)
+        .orderBy(F.desc("at"), "entity").select("entity", F.map_from_entries("strata").alias("strata"))
     )
     lacking = dict.fromkeys(CRITICAL_STRATA, minimum)
     spare = size - sum(lacking.values())

@@ -86,3 +86,17 @@ def test_holdout_is_exact_and_keeps_families_whole(spark, data_dir):
     assert all((chosen.outcome_stratum == s).sum() >= 10 for s in evaluate.CRITICAL_STRATA)
     with pytest.raises(ValueError, match="no holdout"):
         q.entity_safe_holdout(spark, f"{data_dir}/sf0.001")
+
+
+def test_holdout_reads_few_families_if_a_stratum_is_missing(spark, monkeypatch):
+    gold = spark.range(500).select(
+        F.format_string("a%03d", "id").alias("adjudication_id"), F.format_string("c%03d", "id").alias("claim_id"),
+        F.lit("APPROVE").alias("verdict"), F.lit("CREDIT").alias("disposition"), F.lit("coating_warranty").alias("claim_type"),
+        F.lit(None).cast("string").alias("duplicate_of_claim_id"), F.lit(None).cast("string").alias("fraud_cluster_id"),
+        F.timestamp_seconds("id").alias("finalized_at"),
+    )
+    read, rows_of = [], type(gold).toLocalIterator
+    monkeypatch.setattr(type(gold), "toLocalIterator", lambda self: (read.append(row) or row for row in rows_of(self)))
+    with pytest.raises(ValueError, match="no holdout"):
+        evaluate.entity_safe_holdout(gold, size=75)
+    assert len(read) == 75
