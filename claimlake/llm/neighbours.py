@@ -27,6 +27,9 @@ ROTATIONS = 3
 #: Found neighbours that a task holds before it drops those beyond the nearest.
 HELD = 1 << 20
 
+#: Slots for hashes of repeated ids. Every task holds the slots in use.
+SLOTS = 1 << 20
+
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -124,6 +127,18 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, tables: int, probes:
     return pairs.mapInArrow(compare, FOUND).distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
+def _without_repeats(vectors: DataFrame) -> DataFrame:
+    """One row for each ``vec_id``, with its least ``embedding``.
+
+    Only ids that share a slot with a repeated one are grouped. All others stay where they are read,
+    many to a task, which keeps blocks large.
+    """
+    placed = vectors.withColumn("slot", F.pmod(F.xxhash64("vec_id"), F.lit(SLOTS)))
+    repeated = F.broadcast(placed.groupBy("vec_id", "slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("slot").distinct())
+    grouped = placed.join(repeated, "slot", "left_semi").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return placed.join(repeated, "slot", "left_anti").select("vec_id", "embedding").union(grouped)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """The ``k`` nearest other vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -138,9 +153,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5) -> DataFra
     usable = (
         vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
         .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-        # Repeats would take the places of other neighbours within a block.
-        .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     )
+    # Repeats would take the places of other neighbours within a block.
+    usable = _without_repeats(usable)
     queries = usable.where(is_query).hint("rebalance")
     found = _search(queries, usable, k, TABLES, PROBES).checkpoint()
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
