@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_path
-from . import bitplanes, bpe, language, neighbours, packing, quality, setsketch, urls
+from . import bitplanes, bpe, language, neighbours, packing, quality, ranked_search, setsketch, urls
 
 #: Ids that close a document, for each tokenizer file.
 WORD_END_ID = 1
@@ -108,3 +108,8 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by keywords."""
+    return ranked_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)

@@ -28,17 +28,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each word; words are runs without ASCII white space, A-Z lower-cased."""
-    data = np.frombuffer(text.encode().lower(), np.uint8)
+def word_spans(data: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of each word in the bytes of a text.
+
+    Words are runs of bytes that ``separators`` (256 flags) doesn't mark.
+    """
     if not len(data):
-        return np.empty(0, np.uint64)
-    space = np.concatenate([[True], _SPACE[data], [True]])
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    space = np.concatenate([[True], separators[data], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _power("up", _BASE, len(data)))])
     shift = _power("down", pow(_BASE, -1, 2**64), len(data))
-    return mix((summed[ends] - summed[starts]) * shift[starts])
+    return starts, ends, mix((summed[ends] - summed[starts]) * shift[starts])
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word; words are runs without ASCII white space, A-Z lower-cased."""
+    return word_spans(np.frombuffer(text.encode().lower(), np.uint8), _SPACE)[2]
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
