@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_path
-from . import bitplanes, bpe, language, neighbours, packing, quality, ranked_search, setsketch, urls
+from . import bitplanes, bpe, grid_join, language, neighbours, packing, quality, ranked_search, setsketch, urls
 
 #: Ids that close a document, for each tokenizer file.
 WORD_END_ID = 1
@@ -113,3 +113,8 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by keywords."""
     return ranked_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of equal label whose cosine is at least 0.93."""
+    return grid_join.near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
