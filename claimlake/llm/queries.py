@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_path
-from . import bitplanes, bpe, grid_join, language, neighbours, packing, quality, ranked_search, setsketch, urls
+from . import bitplanes, bpe, collocations, grid_join, language, neighbours, packing, quality, ranked_search, setsketch, urls
 
 #: Ids that close a document, for each tokenizer file.
 WORD_END_ID = 1
@@ -118,3 +118,8 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings of equal label whose cosine is at least 0.93."""
     return grid_join.near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
