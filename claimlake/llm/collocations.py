@@ -24,7 +24,7 @@ from .shingles import mix, word_spans
 from .sieves import build_sieve, passes
 
 #: Words that are counted together.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 #: Most ranks, and ranks on a side of a tile; both powers of two.
 RANKS, SIDE = 1 << 16, 1 << 10
 #: Pairs that a tile needs to be counted directly.
