@@ -53,7 +53,7 @@ class Ranking:
 
     def ids(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of symbols, and which of them may be frequent."""
-        place = (symbols >> np.uint64(40)).astype(np.int64) & (RANKS - 1)
+        place = (symbols >> np.uint64(40)).astype(np.int64) & (len(self.symbols) - 1)
         ranked = (self.symbols[place] == symbols) & (self.ranks[place] >= 0)
         return np.where(ranked, self.ranks[place].astype(np.uint64), symbols | _HASHED), ranked | passes(self.sieve, symbols)
 
