@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -29,8 +29,15 @@ from .pieces import PieceMemo, phrase_end
 _split = regex.compile(SPLIT_PATTERN).findall
 _SPACE_RUN = re.compile(r" \s")
 
-#: Encoders of this Python worker, by rank file: they outlive a task.
-_encoders: dict[str, tuple[BytePairEncoder, TextEncoder]] = {}
+#: Most words, and most pairs of tokens, that a worker remembers: under 100 MB of them.
+WORDS, PAIRS = 300_000, 200_000
+
+#: Rows that are encoded or decoded together.
+SLICE = 1000
+
+#: Encoders and token tables of this Python worker, by rank file: they outlive a task.
+_encoders: dict[str, TextEncoder] = {}
+_tokens: dict[str, dict[int, bytes]] = {}
 
 
 def read_ranks(rank_file: str) -> dict[str, int]:
@@ -44,7 +51,6 @@ class BytePairEncoder:
 
     def __init__(self, ranks: dict[str, int]):
         self.ranks = ranks
-        self.tokens = {rank: token.encode("latin-1") for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for token in ranks:
             self.automaton.add_word(token, token)
@@ -66,7 +72,7 @@ class BytePairEncoder:
         known = self.fits.get(pair)
         if known is None:
             known = self.merge(left + right) == [left, right]
-            if len(self.fits) < 1_000_000:
+            if len(self.fits) < PAIRS:
                 self.fits[pair] = known
         return known
 
@@ -98,9 +104,6 @@ class BytePairEncoder:
             ids.extend(self.encode_piece(piece.encode().decode("latin-1")))
         return ids
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 class TextEncoder:
     """Encodes whole texts, remembering the ids of the words it has seen.
@@ -113,7 +116,7 @@ class TextEncoder:
     def __init__(self, encoder: BytePairEncoder):
         self.encoder = encoder
         self.first = PieceMemo(lambda word: encoder.encode_text(word).tobytes(), limit=100_000)
-        self.spaced = PieceMemo(self._encode_spaced)
+        self.spaced = PieceMemo(self._encode_spaced, limit=WORDS)
 
     def _encode_spaced(self, word: str) -> bytes:
         if phrase_end(word):
@@ -127,13 +130,19 @@ class TextEncoder:
         return self.first[first] + b"".join(map(self.spaced.__getitem__, rest))
 
 
-def _encoder(rank_file: str) -> tuple[BytePairEncoder, TextEncoder]:
+def _encoder(rank_file: str) -> TextEncoder:
     if rank_file not in _encoders:
-        encoder = BytePairEncoder(read_ranks(rank_file))
-        _encoders[rank_file] = encoder, TextEncoder(encoder)
+        _encoders[rank_file] = TextEncoder(BytePairEncoder(read_ranks(rank_file)))
     return _encoders[rank_file]
 
 
+def token_bytes(rank_file: str) -> dict[int, bytes]:
+    """The bytes that each id stands for."""
+    if rank_file not in _tokens:
+        _tokens[rank_file] = {rank: token.encode("latin-1") for token, rank in read_ranks(rank_file).items()}
+    return _tokens[rank_file]
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array<int>) of every row's whole ``text``.
 
@@ -141,25 +150,33 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     empty text has no ids. Repeated rows and null ids are kept; other columns are ignored.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = _encoder(rank_file)[1]
-        for batch in batches:
-            ids = [encode_text(text.as_py() or "") for text in batch["text"]]
-            offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int64)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            lists = pa.LargeListArray.from_arrays(pa.array(offsets), values).cast(pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], names=["doc_id", "ids"])
+    def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = [_encoder(rank_file)(text.as_py() or "") for text in batch["text"]]
+        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int64)
+        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        lists = pa.LargeListArray.from_arrays(pa.array(offsets), values).cast(pa.list_(pa.int32()))
+        return pa.RecordBatch.from_arrays([batch["doc_id"], lists], names=["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(_in_slices(encoded), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Adds ``decoded`` (binary), the bytes that ``ids`` stand for, to ``doc_id`` and ``ids``."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(rank_file)[0]
+    def decoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        token = token_bytes(rank_file).__getitem__
+        texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in batch["ids"]]
+        return batch.append_column("decoded", pa.array(texts, pa.binary()))
+
+    return encoded.select("doc_id", "ids").mapInArrow(_in_slices(decoded), "doc_id long, ids array<int>, decoded binary")
+
+
+def _in_slices(change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Applies a function to a few rows at a time, so that little more than one batch is in memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [encoder.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch["ids"]]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            for at in range(0, batch.num_rows, SLICE):
+                yield change(batch.slice(at, SLICE))
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    return run
