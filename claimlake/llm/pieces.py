@@ -26,5 +26,8 @@ class PieceMemo(dict):
 
 
 def phrase_end(word: str) -> bool:
-    """Whether a word is letters and a final comma or full stop, which tokenizers encode separately."""
-    return word[-1:] in (".", ",") and word[:-1].isalpha()
+    """Whether a word is letters and a final comma or full stop, which tokenizers encode separately.
+
+    Its letters have to stay letters in lower case: "İ" turns into one with a mark that joins what follows.
+    """
+    return word[-1:] in (".", ",") and word[:-1].lower().isalpha()
