@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 LEAST_SHARE, MOST_SHARE = 0.002, 0.15
 #: Slots for hashes of repeated texts. Every task holds the slots in use.
 SLOTS = 1 << 20
+#: Slots for terms; every task holds a bit for each.
+TERMS = 1 << 20
 #: Each subset keeps a term with probability 1 / thinning. A text is told by the subsets that hold
 #: only a few of its terms, so long texts need the thinnest and short ones the others.
 THINNINGS = (16, 48, 144, 432, 1296, 3888)
@@ -28,7 +30,7 @@ _NOTHING = "-" * HASH_DIGITS
 NO_TERMS = _NOTHING * len(THINNINGS) * SLICES
 
 
-def _words(text: str) -> Column:
+def _words(text: str | Column) -> Column:
     """Lower-case words of a text column, without the signs that end a phrase."""
     return F.split(F.lower(F.translate(text, ".,;:!?\n\t", " " * 8)), " ")
 
@@ -45,47 +47,53 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return hashed.join(repeated, "slot", "left_anti").select("text").union(grouped.select("text"))
 
 
-def lexicon(docs: DataFrame) -> DataFrame:
-    """``term`` (64-bit hash) of all terms whose document frequency lies in the band.
+def _slot(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(TERMS - 1)
 
-    Copies of a ``text`` count as one document, else a text with many copies would lose all its
-    terms. A term counts once in a document.
+
+def lexicon(docs: DataFrame) -> list[int]:
+    """A bit for each slot of terms that lies in the band, as 64-bit integers.
+
+    A term is told by the slot that its hash falls into. There are far more slots than terms in the band, and
+    the rare terms that share a slot add too little to its document frequency to matter, however many
+    documents there are. Copies of a ``text`` count as one document, else a text with many copies would
+    lose all its terms.
     """
     total = docs.agg(F.count_distinct(F.xxhash64("text"))).scalar()
     rows = _distinct_texts(docs).select(F.explode(F.array_distinct(_words("text"))).alias("word"))
-    counts = rows.where("word != ''").select(F.xxhash64("word").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / total
-    return counts.where((share >= LEAST_SHARE) & (share <= MOST_SHARE)).select("term")
+    share = rows.where("word != ''").groupBy(_slot(F.col("word")).alias("slot")).agg((F.count(F.lit(1)) / total).alias("share"))
+    held = share.where((F.col("share") >= LEAST_SHARE) & (F.col("share") <= MOST_SHARE))
+    longs = held.groupBy(F.floor(F.col("slot") / 64).alias("id")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("long"))
+    every = docs.sparkSession.range(TERMS // 64).join(longs, "id", "left").select("id", F.coalesce("long", F.lit(0).cast("long")).alias("long"))
+    in_order = F.array_sort(F.collect_list(F.struct("id", "long")))
+    return every.agg(F.transform(in_order, lambda x: x["long"])).first()[0]
 
 
-def fingerprints(texts: DataFrame, terms: DataFrame, key: list[str], carried: tuple[str, ...] = ()) -> DataFrame:
-    """``key`` and ``carried`` columns and ``fingerprint`` of each row of ``texts``.
+def with_fingerprint(rows: DataFrame, text: Column, name: str, bits: list[int]) -> DataFrame:
+    """Adds the column ``name``: the fingerprint of a text column, by the ``bits`` of a lexicon.
 
-    ``key`` identifies a row; the text is in ``text``. A fingerprint is a string of one hash for
-    each subset, or dashes where the text has no term of it; null and empty texts have only
-    dashes. Rows that repeat a key count as one text.
+    A fingerprint is a string of one hash for each subset, or dashes where the text has no term of it;
+    null and empty texts have only dashes. Each row is taken by itself, so repeated rows stay as they are.
     """
-    # An empty word ends every text, so that each has a row even without any term.
-    words = F.concat(_words("text"), F.array(F.lit("")))
-    rows = texts.select(*key, *carried, F.explode(F.coalesce(words, F.array(F.lit("")))).alias("word"))
-    within = rows.withColumn("term", F.xxhash64("word")).drop("word").join(F.broadcast(terms.union(terms.sparkSession.range(1).select(F.xxhash64(F.lit(""))))), "term")
-    held = within.groupBy(*key).agg(
-        *(F.first(c).alias(c) for c in carried), F.array_sort(F.array_remove(F.collect_set("term"), F.xxhash64(F.lit("")))).alias("terms")
-    )
 
     def slice_of(term: Column, thinning: int) -> Column:
         return F.pmod(F.xxhash64(term, F.lit(thinning)), F.lit(thinning))
 
     def in_slices(thinning: int) -> Column:
-        return F.filter("terms", lambda t: slice_of(t, thinning) < SLICES)
+        return F.filter(name, lambda t: slice_of(t, thinning) < SLICES)
 
-    def slice_hash(thinning: int, number: int) -> Column:
-        chosen = F.filter(f"terms_{thinning}", lambda t: slice_of(t, thinning) == number)
+    def slice_hash(terms: Column, thinning: int, number: int) -> Column:
+        chosen = F.filter(terms, lambda t: slice_of(t, thinning) == number)
         return F.when(F.size(chosen) == 0, F.lit(_NOTHING)).otherwise(F.substring(F.md5(F.array_join(chosen, ",")), 1, HASH_DIGITS))
 
+    # One constant string, which is turned into an array once.
+    lexicon_bits = F.split(F.lit(",".join(map(str, bits))), ",").cast("array<long>")
+    slots = F.transform(F.array_remove(F.coalesce(_words(text), F.array(F.lit(""))), ""), _slot)
+    held = F.filter(slots, lambda s: F.bit_get(F.get(lexicon_bits, F.floor(s / 64).cast("int")), (s % 64).cast("int")) == 1)
+    terms = rows.select("*", F.array_sort(F.array_distinct(held)).alias(name))
     # The terms of any slice are picked first, so the slices of a thinning don't each go through all terms.
-    picked = held.withColumns({f"terms_{n}": in_slices(n) for n in THINNINGS})
-    return picked.select(*key, *carried, F.concat(*(slice_hash(n, k) for n in THINNINGS for k in range(SLICES))).alias("fingerprint"))
+    picked = terms.withColumn(name, F.array(*map(in_slices, THINNINGS)))
+    return picked.withColumn(name, F.concat(*(slice_hash(F.col(name)[i], n, k) for i, n in enumerate(THINNINGS) for k in range(SLICES))))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -15,7 +15,7 @@ DOCS = "doc_id long, text string, lang string, source string, host string"
 # Made-up texts with odd spaces, signs, scripts and a special token's name.
 ODD = [
     None, "", " ", "one", "two  spaces \n and\tlines", "don't we'll, 42 x.", "ñandú größer 漢字 😀", "a" * 5000,
-    "<|endoftext|> is text", "same text", "same text", "x " * 3000,
+    "<|endoftext|> is text", "same text", "same text", "x " * 3000, "İ. İ, ọ. word.",
 ]
 
 
@@ -213,12 +213,16 @@ def test_flow_moves_the_fewest_bytes():
         resharding.minimum_cost_flow({0: 2}, {0: 1})
 
 
+def with_prints(rows, docs):
+    return imatch.with_fingerprint(rows, F.col("text"), "fingerprint", imatch.lexicon(docs))
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     random.seed(2)
     texts = [" ".join(f"t{random.randrange(3000)}" for _ in range(200)) for _ in range(150)]
     table = documents(spark, [*texts, texts[0], None, ""]).select("doc_id", "text")
     edited = table.where("doc_id < 150").select((F.col("doc_id") + 1000).alias("doc_id"), F.concat(F.expr("left(text, 800)"), F.lit(" new end")).alias("text"))
-    prints = {r.doc_id: r.fingerprint for r in imatch.fingerprints(table.union(edited), imatch.lexicon(table), ["doc_id"]).collect()}
+    prints = {r.doc_id: r.fingerprint for r in with_prints(table.union(edited), table).collect()}
     assert prints[0] == prints[150] and prints[151] == prints[152] == imatch.NO_TERMS
     pairs = spark.createDataFrame([(prints[i], prints[i + 1000], prints[(i + 1) % 150]) for i in range(150)], "a string, b string, c string")
     row = pairs.agg(F.avg(imatch.likeness(F.col("a"), F.col("b"))), F.avg(imatch.likeness(F.col("a"), F.col("c"))), F.min(imatch.likeness(F.col("a"), F.col("a")))).first()
@@ -229,9 +233,9 @@ def test_a_text_with_many_copies_keeps_its_terms(spark):
     random.seed(3)
     texts = [" ".join(f"t{random.randrange(3000)}" for _ in range(100)) for _ in range(100)]
     alone, copied = documents(spark, texts), documents(spark, texts + texts[:1] * 50)
-    terms = {r.term for r in imatch.lexicon(copied).collect()}
-    assert terms and terms == {r.term for r in imatch.lexicon(alone).collect()}
-    prints = {r.fingerprint for r in imatch.fingerprints(copied.where("doc_id = 0 or doc_id >= 100"), imatch.lexicon(copied), ["doc_id"]).collect()}
+    terms = imatch.lexicon(copied)
+    assert any(terms) and terms == imatch.lexicon(alone)
+    prints = {r.fingerprint for r in with_prints(copied.where("doc_id = 0 or doc_id >= 100"), copied).collect()}
     assert len(prints) == 1 and prints != {imatch.NO_TERMS}
 
 
@@ -240,7 +244,7 @@ def test_fingerprints_tell_edits_of_long_texts(spark):
     texts = [" ".join(f"t{random.randrange(20000)}" for _ in range(1500)) for _ in range(60)]
     table = documents(spark, texts).select("doc_id", "text")
     edited = table.select((F.col("doc_id") + 1000).alias("doc_id"), F.concat(F.expr("left(text, 6000)"), F.lit(" new end")).alias("text"))
-    prints = {r.doc_id: r.fingerprint for r in imatch.fingerprints(table.union(edited), imatch.lexicon(table), ["doc_id"]).collect()}
+    prints = {r.doc_id: r.fingerprint for r in with_prints(table.union(edited), table).collect()}
     pairs = spark.createDataFrame([(prints[i], prints[i + 1000], prints[(i + 1) % 60]) for i in range(60)], "a string, b string, c string")
     near, other = pairs.agg(F.avg(imatch.likeness(F.col("a"), F.col("b"))), F.avg(imatch.likeness(F.col("a"), F.col("c")))).first()
     assert near > 0.12 and other < 0.01
