@@ -12,7 +12,7 @@ Steps, none of which compares all members of a group with each other:
    shares most buckets with among those that lead a bucket. This is done once more with
    leaders from the largest component of each bucket. It finds most links.
 3. What is left in a bucket outside its largest component is held against the whole bucket, block
-   by block. The likelihood of the registers rules out pairs that can't reach the threshold, and
+   by block and once for all buckets of that component. The likelihood of the registers rules out pairs that can't reach the threshold, and
    a parity map of each set proves for most of the others that too many shingles differ.
 4. All links are confirmed on the full sets before they count.
 """
@@ -206,9 +206,9 @@ def _largest(buckets: DataFrame, labels: DataFrame) -> DataFrame:
         labelled.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
         .groupBy("band", "key").agg(
             F.max_by(F.struct("component", "first"), F.struct("n", "component")).alias("most"),
-            F.sum("n").alias("size"), F.count(F.lit(1)).alias("components"),
+            F.count(F.lit(1)).alias("components"),
         )
-        .where("components > 1").select("band", "key", F.col("most.component").alias("main"), F.col("most.first").alias("lead"), "size")
+        .where("components > 1").select("band", "key", F.col("most.component").alias("main"), F.col("most.first").alias("lead"))
     )
     return labelled.join(mixed, ["band", "key"])
 
@@ -231,7 +231,12 @@ def _parities(sets: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a bucket, aren't connected yet and may reach the threshold."""
+    """Pairs ``a``, ``b`` that share a bucket, aren't connected yet and may reach the threshold.
+
+    A group of near copies fills much the same bucket in every band. So buckets with the same largest
+    component are taken together: a class travels once for all of them, and its sketch tells again
+    which buckets it is in.
+    """
 
     def side(members: list[dict]) -> tuple[np.ndarray, ...]:
         ids, sizes, owners = (np.array([m[k] for m in members], np.int64) for k in ("id", "n_shingles", "component"))
@@ -247,8 +252,7 @@ def _remaining_pairs(members: DataFrame, classes: DataFrame, percent: int) -> Da
                 # Two classes that both stand apart meet twice; one meeting counts.
                 near = (owners != owner) & ((owners == row["main"]) | (i < ids))
                 near = np.flatnonzero(near & (100 * np.minimum(n, sizes) >= percent * np.maximum(n, sizes)))
-                # A pair is judged in the first bucket that it shares.
-                near = near[(keys[near] == own_keys).argmax(axis=1) == row["band"]]
+                near = near[(keys[near] == own_keys).any(axis=1)]
                 near = near[may_reach(percent / 100, own[None], sketches[near], n, sizes[near])]
                 differ = np.bitwise_count(parities[near] ^ own_parity).sum(axis=1, dtype=np.int64)
                 near = near[(100 + percent) * differ <= (100 - percent) * (n + sizes[near])]
@@ -256,13 +260,14 @@ def _remaining_pairs(members: DataFrame, classes: DataFrame, percent: int) -> Da
             a, b = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    members = members.drop("lead").join(classes, "id").withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK))
-    )
+    members = members.select("main", "id", "component").distinct()
+    sizes = members.groupBy("main").agg(F.count(F.lit(1)).alias("size"))
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    members = members.join(sizes, "main").select("main", "id", "component", block).join(classes, "id")
     member = F.collect_list(F.struct("id", "n_shingles", "component", "sketch", "parity"))
-    every = members.groupBy("band", "key", "main", "block").agg(member.alias("every")).drop("block")
-    apart = members.where("component != main").groupBy("band", "key", "block").agg(member.alias("apart")).drop("block")
-    return every.join(apart, ["band", "key"]).mapInArrow(run, "a long, b long")
+    every = members.groupBy("main", "block").agg(member.alias("every")).drop("block")
+    apart = members.where("component != main").groupBy("main", "block").agg(member.alias("apart")).drop("block")
+    return every.join(apart, "main").mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
