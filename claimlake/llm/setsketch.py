@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import run_path
 from .shingles import mix, shingle_set
 
 REGISTERS = 512
@@ -96,6 +96,17 @@ def parity_map(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(slots, minlength=PARITY_BITS) % 2 == 1)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder.
+
+    Unlike a checkpoint, a table tells Spark its size, so joins with small ones need no shuffle.
+    """
+    spark = rows.sparkSession
+    path = run_path(spark, "near-duplicates")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _blob(x: np.ndarray) -> bytes:
     return x.tobytes()
 
@@ -174,7 +185,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep.append(100 * both >= percent * (len(x) + len(y) - both))
         return left.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = pairs.checkpoint()
+    pairs = written(pairs)
     side = F.lit(1 + math.isqrt(pairs.count() // TILE_PAIRS))
     tiled = pairs.select("a", "b", F.pmod(F.xxhash64("a"), side).alias("row"), F.pmod(F.xxhash64("b"), side).alias("column"))
     needed = tiled.select(F.col("row").alias("at_row"), F.col("column").alias("at_column"), F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
@@ -187,13 +198,13 @@ def link_components(links: DataFrame) -> DataFrame:
     Each round gives an id the smallest label around it, then that label's own label, so chains
     shorten by half; rounds go on until no label changes.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").distinct().checkpoint()
-    labels = both.groupBy("id").agg(F.min("other").alias("m")).select("id", F.least("id", "m").alias("component")).checkpoint()
+    both = written(links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").distinct())
+    labels = written(both.groupBy("id").agg(F.min("other").alias("m")).select("id", F.least("id", "m").alias("component")))
     while True:
         near = both.join(labels.toDF("other", "c"), "other").groupBy("id").agg(F.min("c").alias("c"))
         step = labels.join(near, "id").select("id", "component", F.least("component", "c").alias("c"))
         jump = labels.toDF("c", "further")
-        new = step.join(jump, "c", "left").select("id", "component", F.least("c", "further").alias("c")).checkpoint()
+        new = written(step.join(jump, "c", "left").select("id", "component", F.least("c", "further").alias("c")))
         labels = new.select("id", F.col("c").alias("component"))
         if new.where("c < component").isEmpty():
             return labels
@@ -279,18 +290,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     are one document. A row without doc_id takes part only as a copy: it belongs to the group
     that holds an equal set and is kept if there is none. Other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    described = describe(docs, words).checkpoint()
-    classes = (
+    described = written(describe(docs, words))
+    classes = written(
         described.where("set_hash is not null and doc_id is not null").groupBy("set_hash")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    ).checkpoint()
-    buckets = _buckets(classes).checkpoint()
-    sets = _sets_of(docs, buckets.select("id").distinct(), words).checkpoint()
-    links = _confirmed(_most_shared(buckets), sets, percent).checkpoint()
+    )
+    buckets = written(_buckets(classes))
+    sets = written(_sets_of(docs, buckets.select("id").distinct(), words))
+    links = written(_confirmed(_most_shared(buckets), sets, percent))
     apart = _largest(buckets, link_components(links)).where("component != main")
-    links = links.union(_confirmed(_most_shared(apart), sets, percent)).checkpoint()
-    members = _largest(buckets, link_components(links)).checkpoint()
+    links = written(links.union(_confirmed(_most_shared(apart), sets, percent)))
+    members = written(_largest(buckets, link_components(links)))
     known = classes.drop("set_hash").join(_parities(sets), "id")
     links = links.union(_confirmed(_remaining_pairs(members, known, percent), sets, percent))
     return (
