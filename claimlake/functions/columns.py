@@ -80,7 +80,7 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 def blank(c: Column) -> Column:
     """True when a text is NULL or only white space."""
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"\S")
 
 
 def verdict_class(c: Column) -> Column:

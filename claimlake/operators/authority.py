@@ -7,7 +7,7 @@ row-count check; the policy is resolved once per coil and the result joined to c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import completed_months
@@ -195,6 +195,11 @@ def warranty_coverage(inputs: DataFrame) -> DataFrame:
     return scope.select("claim_id", *[c.alias(n) for n, c in cov.items()])
 
 
+def prorated(value: Column, factor: Column) -> Column:
+    """Value times factor with all 11 digits; wider types would cut the product before it is rounded."""
+    return value.cast("decimal(30,5)") * factor.cast("decimal(7,6)")
+
+
 def settlement_columns() -> dict[str, F.Column]:
     """Authoritative settlement in exact decimals, rounded half-up to cents at the end."""
     freight = F.coalesce(F.col("claimed_freight"), F.lit(0).cast("decimal(18,2)"))
@@ -207,7 +212,7 @@ def settlement_columns() -> dict[str, F.Column]:
     material_value = covered_t * price
     freight_amount = F.when(is_warranty, F.lit(0).cast("decimal(18,2)")).otherwise(F.least(freight, cap))
     approved = F.when(
-        is_warranty, material_value * proration.cast("decimal(20,6)")
+        is_warranty, prorated(material_value, proration)
     ).otherwise(material_value + freight_amount)
     claimed = claimed_t * price + freight
     approved_r = F.round(approved, 2).cast("decimal(18,2)")

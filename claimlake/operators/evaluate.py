@@ -168,6 +168,55 @@ def score_candidates(runs: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+def _outcome_class(verdict: Column, disposition: Column) -> Column:
+    return (
+        F.when(disposition.isin("CREDIT", "REWORK", "REPLACEMENT"), "APPROVE").when(disposition == "DUPLICATE", "DENY")
+        .when((disposition == "PEND_INVESTIGATE") | (verdict == "PEND"), "PEND").otherwise(F.coalesce(disposition, verdict))
+    )
+
+
+def applicable_measures(runs: DataFrame, gold: DataFrame) -> DataFrame:
+    """Measures of each candidate run against the claim's gold decision, null where one doesn't apply.
+
+    ``stratum`` is the gold disposition. A run that failed is wrong on all measures that gold allows.
+    """
+    failed = F.col("error").isNotNull()
+    verdict, disposition, cited = verdict_class(F.col("verdict")), F.col("disposition"), F.col("cited_clause_ids")
+    gold_verdict, gold_disposition, keys = verdict_class(F.col("g.verdict")), F.col("g.disposition"), F.col("g.cited_clause_ids")
+    gold_class = _outcome_class(gold_verdict, gold_disposition)
+    has_keys, has_citations = F.coalesce(F.size(keys) > 0, F.lit(False)), failed | cited.isNotNull()
+
+    def is_value(c: Column, value: str) -> Column:
+        return c.eqNullSafe(F.lit(value))
+
+    measures = {
+        "verdict": (F.lit(True), verdict.eqNullSafe(gold_verdict)),
+        "disposition_class": (F.lit(True), _outcome_class(verdict, disposition).eqNullSafe(gold_class)),
+        "approval_subchoice": (is_value(gold_class, "APPROVE"), disposition.eqNullSafe(gold_disposition)),
+        "amount": (F.col("g.approved_amount").isNotNull(), F.round("approved_amount", 2).eqNullSafe(F.round("g.approved_amount", 2))),
+        "duplicate": (F.lit(True), is_value(disposition, "DUPLICATE") == is_value(gold_disposition, "DUPLICATE")),
+        "pend_routing": (F.lit(True), is_value(verdict, "PEND") == is_value(gold_verdict, "PEND")),
+        "citation": (has_keys & has_citations, (F.size(cited) > 0) & (F.size(F.array_except(cited, keys)) == 0)),
+        "deciding_clause_cited": (has_keys & has_citations, F.array_contains(cited, F.get(keys, F.lit(0)))),
+        "false_escalation": (F.lit(True), is_value(verdict, "PEND")),
+    }
+    return runs.join(_gold_per_claim(gold), "claim_id").select(
+        "candidate", F.coalesce(gold_disposition, F.lit("UNKNOWN")).alias("stratum"),
+        *(F.when(applies, ~failed & F.coalesce(right, F.lit(False))).cast("double").alias(name) for name, (applies, right) in measures.items()),
+    )
+
+
+def stratified_report(measured: DataFrame) -> DataFrame:
+    """Share of right runs by candidate and measure, over all claims and for each stratum, in one pass."""
+    names = [c for c in measured.columns if c not in ("candidate", "stratum")]
+    counts = measured.groupingSets([["candidate"], ["candidate", "stratum"]], "candidate", "stratum").agg(
+        *(F.struct(F.lit(name).alias("measure"), F.avg(name).alias("rate"), F.count(name).alias("n_measured")).alias(name) for name in names)
+    )
+    return counts.select("candidate", F.coalesce("stratum", F.lit("all")).alias("stratum"), F.explode(F.array(*names)).alias("m")).select(
+        "candidate", "stratum", "m.measure", "m.rate", "m.n_measured"
+    )
+
+
 def _long(scores: DataFrame, metrics: list[str]) -> DataFrame:
     return scores.select(
         "candidate", "claim_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (
-    authority, cdc, context, decide, dims, evaluate, events, graph, ledger, linkage, marts, quality, retrieval,
+    authority, cdc, context, decide, dims, evaluate, events, graph, keywords, ledger, linkage, marts, quality, retrieval,
 )
 from ..sources import policy, tables
 from .catalog import Lake
@@ -494,10 +494,10 @@ def precedent_dense_search(spark: SparkSession, root: str) -> DataFrame:
 
 def hybrid_precedent_fusion(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    corpus = _corpus_claims(retrieval.corpus_inputs(lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship))
+    corpus = retrieval.corpus_inputs(lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship)
     queries = _precedent_queries(lake)
-    dense = retrieval.dense_search(queries, corpus, k=10)
-    keyword = retrieval.keyword_precedent_ranking(queries, corpus, k=10)
+    dense = retrieval.dense_search(queries, _corpus_claims(corpus), k=10)
+    keyword = keywords.precedent_keyword_search(queries, corpus, k=10)
     return retrieval.rrf_fuse(dense, keyword)
 
 

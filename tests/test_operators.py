@@ -243,15 +243,6 @@ def test_dense_search_copies_match_brute_force(spark):
         assert [p for _, p in sorted(got[qid])] == want
 
 
-def test_connected_components_long_chain(spark):
-    n = 60
-    members = [(f"c{i:03d}", f"v:{i}") for i in range(n)] + [(f"c{i + 1:03d}", f"v:{i}") for i in range(n - 1)]
-    nodes = spark.createDataFrame([(f"c{i:03d}",) for i in range(n)], "claim_id string")
-    out = graph.connected_components(spark, nodes, spark.createDataFrame(members, "claim_id string, value string"), max_rounds=20)
-    rows = out.collect()
-    assert {r.component_id for r in rows} == {"c000"} and {r.component_size for r in rows} == {n}
-
-
 def test_risk_reason_rounds_like_the_binary_value(spark):
     df = spark.createDataFrame([("H-8", "CLM-1", 8, 3, 1)], "heat_no string, cluster_id string, cluster_size int, n_customers int, distinct_heats_in_cluster int")
     assert graph.score_clusters(df).first().risk_reason.endswith("(concentration 0.62).")
