@@ -483,7 +483,7 @@ def _corpus_claims(corpus: DataFrame) -> DataFrame:
 
 def prior_claims_corpus_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Corpus rebuild against no previously published corpus: every row is an insert."""
-    return _corpus(Lake(spark, root)).drop("bands")
+    return _corpus(Lake(spark, root))
 
 
 def precedent_dense_search(spark: SparkSession, root: str) -> DataFrame:

@@ -259,7 +259,7 @@ def test_corpus_refresh_reuses_only_unchanged_vectors(spark):
     prev_rows = [("A", [0.5, 0.5], "hashing-v1", "h-same"), ("B", [0.1], "hashing-v1", "h-old"), ("C", None, "hashing-v1", "h-kept"),
                  ("D", [0.2], "hashing-v1", "h-gone")]
     prev = spark.createDataFrame(prev_rows, "claim_id string, embedding array<float>, embedding_provenance string, narrative_sha256 string")
-    prev = prev.join(inputs.drop("narrative_sha256"), "claim_id", "left").withColumn("bands", F.array().cast("array<bigint>"))
+    prev = prev.join(inputs.drop("narrative_sha256"), "claim_id", "left")
     out = {r.claim_id: r for r in retrieval.refresh_corpus(inputs, prev).collect()}
     assert out["A"].embedding_reused and list(out["A"].embedding) == [0.5, 0.5]
     assert not out["B"].embedding_reused and out["B"].action == "update"

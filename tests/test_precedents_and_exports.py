@@ -6,10 +6,12 @@ import re
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.operators import authority, evaluate, exports, keywords
+from claimlake.operators import authority, evaluate, exports, keywords, retrieval
 from claimlake.sources import bundles
 
 # Invented narratives: few words, so that many are common.
@@ -97,3 +99,19 @@ def test_a_bundle_that_stops_half_way_is_never_read(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         bundles.publish(spark, folder, {"a": spark.range(9), "b": good.select(F.raise_error(F.lit("made to fail")).alias("id"))})
     assert bundles.read_latest(spark, folder, "a").count() == bundles.read_latest(spark, folder, "b").count() == 3
+
+
+def test_dense_search_reaches_recall(spark):
+    draw = random.Random(9)
+    made_up = [" ".join(draw.choices([f"{a}{b}{c}" for a in "btk" for b in "aeiou" for c in ("rn", "lt", "ss", "nd")], k=9)) for _ in range(6000)]
+    rows = [(f"p{i:04}", f"coil{i}", "g", "z", t) for i, t in enumerate(made_up)]
+    claims = spark.createDataFrame(rows, "claim_id string, coil_id string, grade string, coating_class string, defect_narrative string")
+    claims = claims.withColumn("nid", F.sha2("defect_narrative", 256))
+    vectors = np.stack(retrieval.hashing_embed(pd.Series(made_up)).to_numpy()).astype(float)
+    found = {}
+    for r in retrieval.dense_search(claims.where("claim_id < 'p0300'"), claims, k=5).collect():
+        found.setdefault(int(r.claim_id[1:]), []).append(int(r.precedent_claim_id[1:]))
+    near = vectors[:300] @ vectors.T
+    near[np.arange(300), np.arange(300)] = -1
+    hits = sum((near[i, found[i]] >= np.sort(near[i])[-5] - 1e-9).sum() for i in range(300))
+    assert hits / 1500 >= 0.95
