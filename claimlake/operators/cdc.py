@@ -51,26 +51,38 @@ def opening_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("_change_type").isin(*OPENING_CHANGES))
 
 
+def change_intervals(changes: DataFrame, key: str, seq: str = "_sort_by") -> DataFrame:
+    """Every change that counts, with the sequence at which it starts and that of the key's next change.
+
+    Redelivered copies of a change (equal key and sequence) count once. Deletes are rows too, so
+    that a change which arrives late, before a delete, still ends there. Both windows share one
+    shuffle and one sort, and take linear time however many changes a key has.
+    """
+    w = Window.partitionBy(key).orderBy(seq)
+    once = effective_changes(changes).withColumn("__before", F.lag(seq).over(w))
+    once = once.filter(F.col("__before").isNull() | (F.col("__before") != F.col(seq)))
+    payload = [x for x in changes.columns if x not in CHANGE_COLUMNS]
+    return once.select(*payload, "_change_type", F.col(seq).alias("__START_AT"), F.lead(seq).over(w).alias("__END_AT"))
+
+
+def open_versions(intervals: DataFrame) -> DataFrame:
+    """The versions among change intervals: what inserts and post-images opened."""
+    return opening_changes(intervals).drop("_change_type")
+
+
+def merge_intervals(known: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Known change intervals brought up to date with more changes of any age."""
+    earlier = known.withColumnRenamed("__START_AT", "_sort_by").drop("__END_AT")
+    return change_intervals(earlier.unionByName(changes.select(*earlier.columns)), key)
+
+
 def scd2_history(changes: DataFrame, key: str, seq: str = "_sort_by") -> DataFrame:
     """Versioned history with ``__START_AT``/``__END_AT`` from a change log.
 
     Each insert or post-image opens a version at its sequence; the version ends at the key's
-    next change (insert, post-image or delete); a delete opens nothing. Redelivered copies of a
-    change (equal key and sequence) count once. One shuffle by key and one sort: the copy
-    filter and the interval end share the same window ordering.
+    next change (insert, post-image or delete); a delete opens nothing.
     """
-    c = effective_changes(changes)
-    w = Window.partitionBy(key).orderBy(seq)
-    nxt = Window.partitionBy(key).orderBy(seq).rangeBetween(1, Window.unboundedFollowing)
-    versions = (
-        c.withColumn("__prev_seq", F.lag(seq).over(w))
-        .withColumn("__END_AT", F.min(seq).over(nxt))
-        .filter(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col(seq)))
-        .filter(F.col("_change_type").isin(*OPENING_CHANGES))
-        .withColumn("__START_AT", F.col(seq))
-    )
-    payload = [x for x in changes.columns if x not in CHANGE_COLUMNS]
-    return versions.select(*payload, "__START_AT", "__END_AT")
+    return open_versions(change_intervals(changes, key, seq))
 
 
 def current_state(changes: DataFrame, key: str, seq: str = "_sort_by") -> DataFrame:

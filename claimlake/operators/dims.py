@@ -40,14 +40,17 @@ def coil_expectations() -> dict[str, Column]:
     }
 
 
-def coils_latest_upsert(coils: DataFrame) -> DataFrame:
-    """One current row per coil: the latest landed file wins (modification time, then file path
-    in binary order). A restatement replaces every column, NULLs included. Rows that tie on
-    both but differ are resolved by the greatest row, so reruns always keep the same one."""
+def latest_landed_coils(coils: DataFrame) -> DataFrame:
+    """The landed row that counts for each coil: the latest file wins (modification time, then file
+    path in binary order). Rows that tie on both but differ are resolved by the greatest row, so
+    reruns always keep the same one."""
     rest = F.struct(*[F.col(c) for c in COIL_COLUMNS if c != "coil_id"])
-    return scd1_latest(
-        coils, "coil_id", [F.col("_file_modified_at"), F.col("_source_file"), rest], drop=["_source_file", "_file_modified_at"]
-    ).select(*COIL_COLUMNS)
+    return scd1_latest(coils, "coil_id", [F.col("_file_modified_at"), F.col("_source_file"), rest])
+
+
+def coils_latest_upsert(coils: DataFrame) -> DataFrame:
+    """One current row per coil; a restatement replaces every column, NULLs included."""
+    return latest_landed_coils(coils).select(*COIL_COLUMNS)
 
 
 def coils_latest_by_ship(coils: DataFrame) -> DataFrame:

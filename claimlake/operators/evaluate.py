@@ -33,29 +33,37 @@ PATTERNS = ["duplicate", "fraud_cluster", "supplier_attributable", "over_claim",
 CRITICAL_STRATA = ["duplicate", "in_spec_deny", "warranty_exclusion", "over_claim"]
 
 
+def valid_versions(events: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """Each row of ``events`` with the version of its key that was valid at its ``__START_AT``, as ``version``.
+
+    Both sides are sorted together by key and time, and the last version seen is carried forward. So a
+    key with many rows on both sides takes linear time. Rows without a valid version drop.
+    """
+    rows = events.select(key, F.col("__START_AT").alias("__at"), F.struct("*").alias("__event"))
+    versions = history.select(key, F.col("__START_AT").alias("__at"), F.struct("*").alias("version"))
+    both = rows.unionByName(versions, allowMissingColumns=True).filter(F.col(key).isNotNull())
+    # At equal times the version comes first, as it is valid from then on.
+    w = Window.partitionBy(key).orderBy("__at", F.col("__event").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    carried = both.withColumn("version", F.last("version", ignorenulls=True).over(w)).filter(F.col("__event").isNotNull())
+    valid = F.col("version").isNotNull() & (F.col("version.__END_AT").isNull() | (F.col("__at") < F.col("version.__END_AT")))
+    return carried.filter(valid).select("__event.*", "version")
+
+
 def gold_labels(adj_history: DataFrame, claims_history: DataFrame, with_version: bool = False) -> DataFrame:
     """Final human-era adjudication versions paired with the claim version valid when decided.
 
     ``with_version`` adds that claim version as a struct ``version``.
     """
-    version = [F.struct(*(c for c in claims_history.columns if not c.startswith("__"))).alias("version")] if with_version else []
-    cand = adj_history.filter(
+    final = adj_history.filter(
         (F.col("decision_status") == "FINAL") & F.col("finalized_at").isNotNull() & F.col("idempotency_key").isNull()
-    ).alias("a")
-    c = claims_history.select(
-        F.col("claim_id").alias("c_claim_id"), "claim_type", "claim_date",
-        F.col("__START_AT").alias("c_start"), F.col("__END_AT").alias("c_end"), *version,
-    )
-    j = cand.join(
-        c,
-        (F.col("a.claim_id") == F.col("c_claim_id"))
-        & (F.col("c_start") <= F.col("a.__START_AT"))
-        & (F.col("c_end").isNull() | (F.col("a.__START_AT") < F.col("c_end"))),
     )
-    w = Window.partitionBy("adjudication_id").orderBy(F.col("a.__START_AT").desc(), F.col("c_start").desc())
-    best = j.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
-    return best.select(
-        "adjudication_id", F.col("a.claim_id").alias("claim_id"), "claim_type", "claim_date", "verdict", "disposition",
+    if not with_version:
+        claims_history = claims_history.select("claim_id", "claim_type", "claim_date", "__START_AT", "__END_AT")
+    w = Window.partitionBy("adjudication_id").orderBy(F.col("__START_AT").desc())
+    paired = valid_versions(final, claims_history, "claim_id")
+    last = paired.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+    return last.select(
+        "adjudication_id", "claim_id", "version.claim_type", "version.claim_date", "verdict", "disposition",
         "approved_amount", "cited_clause_ids", "duplicate_of_claim_id", "finalized_at", "fraud_cluster_id",
         *(["version"] if with_version else []),
     )

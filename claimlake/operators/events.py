@@ -119,15 +119,13 @@ def case_rows(parsed: DataFrame) -> DataFrame:
 CASE_COLUMNS = ["case_id", "case_type", "claim_id", "status", "amount", "supplier_id"]
 
 
-def resolve_cases(rows: DataFrame) -> DataFrame:
-    """One row per case id: settlement keeps the latest event, the others keep the first."""
+def deciding_rows(rows: DataFrame) -> DataFrame:
+    """The case row that counts for each case id: settlement keeps the latest event, the others the first."""
     order = F.struct(F.col("created_at"), F.col("event_id"))
-    payload = F.struct(*[F.col(c) for c in CASE_COLUMNS if c != "case_id"])
-    agg = rows.groupBy("case_id").agg(
-        F.max_by(payload, order).alias("latest"), F.min_by(payload, order).alias("first")
-    )
+    row = F.struct(*[F.col(c) for c in rows.columns if c != "case_id"])
+    agg = rows.groupBy("case_id").agg(F.max_by(row, order).alias("latest"), F.min_by(row, order).alias("first"))
     chosen = F.when(F.col("latest.case_type") == "settlement", F.col("latest")).otherwise(F.col("first"))
-    return agg.select("case_id", *[chosen[c].alias(c) for c in CASE_COLUMNS if c != "case_id"])
+    return agg.select("case_id", chosen.alias("chosen")).select("case_id", "chosen.*")
 
 
 def notifications(parsed: DataFrame) -> DataFrame:
@@ -137,14 +135,17 @@ def notifications(parsed: DataFrame) -> DataFrame:
     return good.select("event_id", F.col("p.claim_id").alias("claim_id"), msg.alias("message"), "created_at")
 
 
+def last_changes(changes: DataFrame, key: str) -> DataFrame:
+    """The last change of each key, deletes included."""
+    w = Window.partitionBy(key).orderBy(F.col("_sort_by").desc())
+    return effective_changes(changes).withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+
+
 def replica_apply(changes: DataFrame, key: str) -> DataFrame:
     """A keyed replica built by replaying changes in sequence order per key: the last change
     wins and a delete removes the row. Computed independently of ``current_state`` (window
     ranking instead of an aggregate) so that parity compares two paths."""
-    c = effective_changes(changes)
-    w = Window.partitionBy(key).orderBy(F.col("_sort_by").desc())
-    last = c.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
-    return last.filter(F.col("_change_type") != "delete").drop("__rn")
+    return last_changes(changes, key).filter(F.col("_change_type") != "delete")
 
 
 def replica_parity(source_state: DataFrame, replica: DataFrame, key: str) -> DataFrame:

@@ -315,17 +315,6 @@ def submission_dedup(spark: SparkSession, root: str) -> DataFrame:
     return events.submission_dedup(lake.raw("claim_changes"), lake.adjudications_current)
 
 
-def adjudicated_event_routing(spark: SparkSession, root: str) -> DataFrame:
-    parsed = events.parse_adjudicated(Lake(spark, root).raw("outbox"))
-    return events.resolve_cases(events.case_rows(parsed))
-
-
-def replica_apply_parity(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
-    replica = events.replica_apply(lake.raw("adjudication_changes"), "adjudication_id")
-    return events.replica_parity(lake.adjudications_current, replica, "adjudication_id")
-
-
 def masked_fact_view(spark: SparkSession, root: str) -> DataFrame:
     return events.masked_fact(Lake(spark, root).adjudication_fact, privileged=False)
 

@@ -1,20 +1,24 @@
 """Event streams: claim-submitted events out of the claims feed, and routing of adjudicated
 events out of the outbox into case tables.
 
-Both run as file streams with checkpoints and ``foreachBatch``. Each epoch writes into its
-own folder (overwritten on replay), and emitted event ids / case ids are deterministic, so
-a restart never emits or routes anything twice. The submission sink is a keyed
+Both run as file streams with checkpoints and ``foreachBatch``. Event ids and case ids are
+deterministic, and cases, notifications and failed events are keyed by them, so a restart or a
+replay never emits or routes anything twice. The submission sink is a keyed
 (key, value) table, the shape a message topic takes; pointing it at a broker only swaps
 the writer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import events
 from ..sources import tables
+from ..sources.keyed import KeyedTable
 from .ingest import _run_batches, _write_epoch, keys_of_earlier_epochs
 
 TOPIC_SCHEMA = "key string, value string, event_id string"
@@ -49,25 +53,67 @@ def read_topic(spark: SparkSession, work: str) -> DataFrame:
     return _read_or_empty(spark, f"{work}/topic", TOPIC_SCHEMA).select("key", "value", "event_id")
 
 
-CASE_ROW_DDL = (
+CASES = (
     "case_id string, case_type string, claim_id string, status string, amount decimal(18,2), supplier_id string, "
     "created_at timestamp, event_id string"
 )
+NOTIFICATIONS = "event_id string, claim_id string, message string, created_at timestamp"
+
+
+def case_table(spark: SparkSession, work: str) -> KeyedTable:
+    return KeyedTable(spark, f"{work}/cases", "case_id", StructType.fromDDL(CASES))
+
+
+def notification_table(spark: SparkSession, work: str) -> KeyedTable:
+    return KeyedTable(spark, f"{work}/notifications", "event_id", StructType.fromDDL(NOTIFICATIONS))
+
+
+def failed_table(spark: SparkSession, work: str) -> KeyedTable:
+    """Events that could not be handled yet: the outbox row and the error."""
+    return KeyedTable(spark, f"{work}/failed", "event_id", tables.schema_of("outbox").add("error", "string"))
+
+
+def route_events(spark: SparkSession, outbox: DataFrame, work: str, parse: Callable[[DataFrame], DataFrame]) -> None:
+    """Upsert the cases of the events, notify once for each event handled, and list those that failed.
+
+    An event leaves the list when a later attempt, or a corrected event of the same id, is handled.
+    """
+    parsed = parse(outbox)
+
+    def notify_once(known: DataFrame, new: DataFrame) -> DataFrame:
+        return known.unionByName(new.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti"))
+
+    def still_failed(known: DataFrame, tried: DataFrame) -> DataFrame:
+        handled = tried.filter(F.col("error").isNull())
+        failed = tried.filter(F.col("error").isNotNull()).dropDuplicates(["event_id"])
+        others = known.join(tried, "event_id", "left_anti").select(*known.columns)
+        return others.unionByName(failed.join(handled, "event_id", "left_anti").select(*known.columns))
+
+    case_table(spark, work).merge(
+        events.case_rows(parsed), lambda known, new: events.deciding_rows(known.unionByName(new))
+    )
+    notification_table(spark, work).merge(events.notifications(parsed), notify_once)
+    # Last, so that an event stays on the list until its case and notification are written.
+    failed_table(spark, work).merge(parsed.drop("p"), still_failed)
+
 
+def route_adjudicated_job(
+    spark: SparkSession, root: str, work: str, parse: Callable[[DataFrame], DataFrame] = events.parse_adjudicated
+) -> DataFrame:
+    """Route adjudicated outbox events into cases and return these, one row per case id.
 
-def route_adjudicated_job(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Route adjudicated outbox events into case rows, a notification per handled event and an
-    error row per unparsable event; the case tables are the case rows resolved per case id."""
+    Events that failed in earlier runs are tried again first, so none is lost although the
+    stream has moved past them.
+    """
+    waiting = failed_table(spark, work).read().drop("error")
+    if not waiting.isEmpty():
+        route_events(spark, waiting, work, parse)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = events.parse_adjudicated(batch)
-        _write_epoch(events.case_rows(parsed), f"{work}/case_rows", epoch_id)
-        _write_epoch(events.notifications(parsed), f"{work}/notifications", epoch_id)
-        _write_epoch(parsed.filter(F.col("error").isNotNull()).select("event_id", "error", "payload"), f"{work}/errors", epoch_id)
+        route_events(spark, batch, work, parse)
 
     _run_batches(spark, tables.read_stream(spark, root, "outbox"), f"{work}/checkpoint", handle)
-    rows = _read_or_empty(spark, f"{work}/case_rows", CASE_ROW_DDL)
-    return events.resolve_cases(rows)
+    return case_table(spark, work).read().select(*events.CASE_COLUMNS)
 
 
 def submission_worker_job(spark: SparkSession, root: str, work: str, adjudications: DataFrame) -> DataFrame:

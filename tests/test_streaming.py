@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from claimlake.sources.tables import schema_of
 from claimlake.streaming import ingest
@@ -58,7 +59,17 @@ def test_invalid_batch_fails_and_writes_nothing(spark, dirs):
     _land(spark, root, "claim_changes", [_claim("A", 1, "insert", "-1.000")])
     with pytest.raises(StreamingQueryException, match="expectations failed"):
         ingest.claims_history_job(spark, root, work)
-    assert ingest.read_log(spark, f"{work}/log", "claim_changes").count() == 0
+    assert ingest.history_table(spark, f"{work}/history", "claim_changes", "claim_id").read().count() == 0
+
+
+def test_change_before_an_earlier_seen_delete_ends_there(spark, dirs):
+    root, work = dirs
+    _land(spark, root, "claim_changes", [_claim("A", 5, "delete")])
+    assert ingest.claims_history_job(spark, root, work).count() == 0
+    _land(spark, root, "claim_changes", [_claim("A", 2, "insert")])
+    _land(spark, root, "claim_changes", [_claim("A", 2, "insert"), _claim("A", 7, "insert"), _claim("B", 8, "update_preimage")])
+    history = ingest.claims_history_job(spark, root, work)
+    assert sorted((r["__START_AT"], r["__END_AT"]) for r in history.collect()) == [(2, 5), (7, None)]
 
 
 def test_decision_records_first_write_wins(spark, dirs):
@@ -125,8 +136,28 @@ def test_event_routing_is_idempotent(spark, dirs):
     second = {r.case_id: r for r in ev.route_adjudicated_job(spark, root, work).collect()}
     assert set(second) == set(first)
     assert second["SRC-C1"].supplier_id == "SUP-1"
-    errors = spark.read.parquet(f"{work}/errors").collect()
-    assert [r.event_id for r in errors] == ["e3"]
+    assert [r.event_id for r in ev.failed_table(spark, work).read().collect()] == ["e3"]
+    assert sorted(r.event_id for r in ev.notification_table(spark, work).read().collect()) == ["e1", "e2", "e4"]
+
+
+def test_failed_events_are_tried_again(spark, dirs):
+    from claimlake.operators import events
+    from claimlake.streaming import events as ev
+
+    root, work = dirs
+    rows = [_outbox("e1", "C1", "PEND", dt.datetime(2025, 1, 1)), _outbox("e2", "C2", "PEND", dt.datetime(2025, 1, 2))]
+    _land(spark, root, "outbox", rows)
+
+    def refuse_second(outbox):
+        parsed = events.parse_adjudicated(outbox)
+        return parsed.withColumn("error", F.when(F.col("event_id") == "e2", "refused").otherwise(F.col("error")))
+
+    assert [r.case_id for r in ev.route_adjudicated_job(spark, root, work, refuse_second).collect()] == ["INV-C1"]
+    # No new file arrives, but the event that failed is handled now, once.
+    for _ in range(2):
+        assert sorted(r.case_id for r in ev.route_adjudicated_job(spark, root, work).collect()) == ["INV-C1", "INV-C2"]
+        assert ev.failed_table(spark, work).read().isEmpty()
+        assert ev.notification_table(spark, work).read().count() == 2
 
 
 def _adj(aid, seq, kind):
@@ -141,6 +172,9 @@ def test_replica_resumes_and_applies_deletes(spark, dirs):
     assert sorted(r.adjudication_id for r in ingest.replica_job(spark, root, work).collect()) == ["A", "B"]
     _land(spark, root, "adjudication_changes", [_adj("A", 3, "delete"), _adj("C", 4, "insert")])
     assert sorted(r.adjudication_id for r in ingest.replica_job(spark, root, work).collect()) == ["B", "C"]
+    # A change older than the delete arrives late and doesn't bring the row back.
+    _land(spark, root, "adjudication_changes", [_adj("A", 2, "update_postimage")])
+    assert sorted(r.adjudication_id for r in ingest.replica_job(spark, root, work).collect()) == ["B", "C"]
 
 
 def test_submission_worker_decides_each_claim_once(spark, dirs):
