@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (
-    authority, cdc, context, decide, dims, evaluate, events, graph, keywords, ledger, linkage, marts, quality, retrieval,
+    authority, cdc, context, decide, dims, evaluate, events, graph, keywords, ledger, linkage, marts, precedents, quality,
+    retrieval,
 )
+from ..session import run_path
 from ..sources import policy, tables
+from ..sources.keyed import KeyedTable
 from .catalog import Lake
 
 # Histories, current state, dimensions -----------------------------------------------------------
@@ -453,11 +456,6 @@ def clause_keyword_search(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.clause_keyword_search(retrieval.keyword_queries(lake.claims_current, resolution), lake.policy_clauses)
 
 
-def _corpus(lake: Lake, previous: DataFrame | None = None) -> DataFrame:
-    inputs = retrieval.corpus_inputs(lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship)
-    return retrieval.refresh_corpus(inputs, previous)
-
-
 def _precedent_queries(lake: Lake) -> DataFrame:
     """Current claims with a narrative as search queries, keyed by the narrative hash."""
     q = lake.claims_current.filter(F.col("defect_narrative").isNotNull()).select(
@@ -471,8 +469,19 @@ def _corpus_claims(corpus: DataFrame) -> DataFrame:
 
 
 def prior_claims_corpus_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Corpus rebuild against no previously published corpus: every row is an insert."""
-    return _corpus(Lake(spark, root))
+    """The precedent corpus brought up to date: the delivered corpus with the changes since.
+
+    Narratives that changed, or whose vector is of an older model, get the vector that the embedding
+    service delivered for them. Claims without one are left out until it arrives.
+    """
+    lake = Lake(spark, root)
+    folder = run_path(spark, "precedent-corpus")
+    published = KeyedTable(spark, f"{folder}/corpus", "claim_id", tables.schema_of("prior_claims_corpus"))
+    published.merge(tables.read(spark, root, "prior_claims_corpus"), lambda known, delivered: delivered)
+    inputs = retrieval.corpus_inputs(lake.adjudications_current, lake.claims_current, lake.coils_latest_by_ship)
+    vectors = precedents.delivered_vectors(tables.read(spark, root, "narrative_embeddings"), precedents.DELIVERED_MODEL)
+    precedents.refresh_corpus(published, inputs, vectors, precedents.DELIVERED_MODEL, f"{folder}/changes")
+    return published.read()
 
 
 def precedent_dense_search(spark: SparkSession, root: str) -> DataFrame:
@@ -509,7 +518,6 @@ def baseline_replace_by_provenance(spark: SparkSession, root: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole refresh chain into a fresh folder under the shared folder."""
-    from ..session import run_path
     from .refresh import nightly_refresh as run
 
     return run(spark, root, run_path(spark, "nightly-refresh"))

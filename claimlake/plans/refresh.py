@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cdc, dims, events, fact, graph, marts, retrieval
+from ..operators import cdc, dims, events, fact, graph, marts, precedents, retrieval
+from ..session import run_path
 from ..sources import tables
+from ..sources.keyed import KeyedTable
 
 REFRESH_ORDER = [
     "claims_history", "adjudications_history", "customer_heat_risk", "prior_claims_corpus", "adjudications_replica",
@@ -45,7 +47,10 @@ def nightly_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
         "customer_heat_risk", graph.customer_heat_risk(claims, coils_upsert).withColumn("computed_at", F.current_timestamp())
     )
     corpus_in = retrieval.corpus_inputs(adjs, claims, coils_ship)
-    publish("prior_claims_corpus", retrieval.refresh_corpus(corpus_in, None))
+    corpus = KeyedTable(spark, f"{out}/prior_claims_corpus", "claim_id", tables.schema_of("prior_claims_corpus"))
+    embed = precedents.computed_vectors(retrieval.embed_udf)
+    precedents.refresh_corpus(corpus, corpus_in, embed, "hashing-v1", run_path(spark, "corpus-changes"))
+    results.append((len(results) + 1, "prior_claims_corpus", corpus.read().count()))
     publish("adjudications_replica", events.replica_apply(adj_changes, "adjudication_id").drop(*tables.CHANGE_COLUMNS))
     typed = dims.type_decision_records(raw("decision_records"))
     f = publish(

@@ -82,6 +82,7 @@ DELIVERED_DDL = {
     "prior_claims_corpus": "claim_id string, coil_id string, grade string, coating_class string, defect_code string, "
     "defect_narrative string, claim_date date, verdict string, approved_amount decimal(18,2), "
     "embedding array<float>, narrative_sha256 string, embedding_provenance string, embedded_at timestamp",
+    "narrative_embeddings": "narrative_sha256 string, embedding_provenance string, embedding array<float>",
     "narrative_conflicts": "adjudication_id string, claim_id string, clause string, narrative_quote string, "
     "structured_field string",
 }

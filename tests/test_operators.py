@@ -248,27 +248,6 @@ def test_risk_reason_rounds_like_the_binary_value(spark):
     assert graph.score_clusters(df).first().risk_reason.endswith("(concentration 0.62).")
 
 
-def test_corpus_refresh_reuses_only_unchanged_vectors(spark):
-    cols = "claim_id string, coil_id string, grade string, coating_class string, defect_code string, defect_narrative string, " \
-           "claim_date date, verdict string, approved_amount decimal(18,2), narrative_sha256 string"
-    # Invented narratives for the test.
-    rows = [("A", "K", "G", "Z", "D", "same text", dt.date(2025, 1, 1), "DENY", Decimal("0"), "h-same"),
-            ("B", "K", "G", "Z", "D", "new text", dt.date(2025, 1, 1), "DENY", Decimal("0"), "h-new"),
-            ("C", "K", "G", "Z", "D", "kept text", dt.date(2025, 1, 1), "APPROVE", Decimal("1"), "h-kept")]
-    inputs = spark.createDataFrame(rows, cols)
-    prev_rows = [("A", [0.5, 0.5], "hashing-v1", "h-same"), ("B", [0.1], "hashing-v1", "h-old"), ("C", None, "hashing-v1", "h-kept"),
-                 ("D", [0.2], "hashing-v1", "h-gone")]
-    prev = spark.createDataFrame(prev_rows, "claim_id string, embedding array<float>, embedding_provenance string, narrative_sha256 string")
-    prev = prev.join(inputs.drop("narrative_sha256"), "claim_id", "left")
-    out = {r.claim_id: r for r in retrieval.refresh_corpus(inputs, prev).collect()}
-    assert out["A"].embedding_reused and list(out["A"].embedding) == [0.5, 0.5]
-    assert not out["B"].embedding_reused and out["B"].action == "update"
-    assert not out["C"].embedding_reused and out["C"].embedding is not None
-    assert out["A"].action == "unchanged"
-    gone = retrieval.corpus_deletes(retrieval.refresh_corpus(inputs, prev), prev).collect()
-    assert [r.claim_id for r in gone] == ["D"]
-
-
 def test_small_helpers(spark, tmp_path):
     from claimlake.functions.columns import approval_subchoice, disposition_class, l2_normalize, text_vector, vector_text
     from claimlake.operators import ledger, quality
