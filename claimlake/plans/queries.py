@@ -264,13 +264,17 @@ def authority_match_proof(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decision_dual_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rules adjudications that claims still lack, with their decision records, and return them."""
     lake = Lake(spark, root)
-    return decide.dual_write_plan(lake.batch_adjudication, lake.adjudications_current)
+    records = decide.assemble_records(lake.decided, lake.policy_clauses, lake.policy_source_sha)
+    return decide.write_dual(records, lake.adjudications_current, run_path(spark, "adjudications"))
 
 
 def decision_record_assembly(spark: SparkSession, root: str) -> DataFrame:
+    """The next version of every decision record, with the prior claims most similar to the claim."""
     lake = Lake(spark, root)
-    return decide.assemble_records(lake.decided, lake.decision_records_gold, lake.policy_clauses, lake.policy_source_sha)
+    similar = precedent_dense_search(spark, root)
+    return decide.assemble_records(lake.decided, lake.policy_clauses, lake.policy_source_sha, lake.decision_records_gold, similar)
 
 
 # Ledger -------------------------------------------------------------------------------------------
@@ -279,7 +283,8 @@ def decision_record_assembly(spark: SparkSession, root: str) -> DataFrame:
 def finalize_batch(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     out = ledger.finalize_batch(lake.raw("finalize_requests"), lake.adjudications_current, lake.decision_records_gold)
-    return out.select(*ledger.FINALIZE_COLUMNS)
+    applied = ledger.write_finalization(out, lake.adjudications_current, run_path(spark, "finalization"), "requests")
+    return applied.select(*ledger.FINALIZE_COLUMNS)
 
 
 def work_queue(spark: SparkSession, root: str) -> DataFrame:

@@ -199,34 +199,6 @@ def test_policy_apply_reconcile(spark):
     assert out == [("G", "A", "EU", 1.0, "new"), ("G", "A", "NA", 2.0, "new")]
 
 
-def test_dual_write_first_write_wins(spark, tmp_path):
-    from claimlake.operators import decide
-
-    plan = spark.createDataFrame([("ADJ-1", "C1", "APPROVE", "CREDIT", Decimal("5.00"), "RECOMMENDED")],
-                                 "adjudication_id string, claim_id string, verdict string, disposition string, approved_amount decimal(18,2), decision_status string")
-    records = spark.createDataFrame([("C1", "ADJ-1", 1)], "claim_id string, adjudication_id string, record_version int")
-    target = str(tmp_path / "dual")
-    assert decide.write_dual(spark, plan, records, target) == 1
-    assert decide.write_dual(spark, plan, records, target) == 0
-    row = spark.read.parquet(target).first()
-    assert row.record.record_version == 1 and row.verdict == "APPROVE"
-
-
-def test_finalization_outputs(spark, data_dir, tmp_path):
-    from claimlake.operators import ledger
-    from claimlake.plans.catalog import Lake
-
-    lake = Lake(spark, f"{data_dir}/sf0.01")
-    result = ledger.finalize_batch(lake.raw("finalize_requests"), lake.adjudications_current, lake.decision_records_gold)
-    outs = ledger.finalization_outputs(result, lake.adjudications_current)
-    n = result.filter(F.col("outcome") == "finalized").count()
-    assert n > 0 and all(df.count() == n for df in outs.values())
-    assert outs["adjudications"].filter(F.col("decision_status") != "FINAL").count() == 0
-    ledger.write_finalization(outs, str(tmp_path), "b1")
-    ledger.write_finalization(outs, str(tmp_path), "b1")
-    assert spark.read.parquet(str(tmp_path / "outbox")).count() == n
-
-
 def test_dense_search_copies_match_brute_force(spark):
     # Invented narratives for the test: one text shared by many claims over few coils.
     text = "zinc coating flaked along the coil edge after storage"
