@@ -1,4 +1,4 @@
-"""Linkage moves little data and still finds everything."""
+"""Linkage and near copies move little data and still find everything."""
 
 import datetime
 
@@ -14,3 +14,17 @@ def test_linkage_moves_narratives_not_trigrams(spark):
     assert not [name for name, kind in linkage._comparable(claims, "claim_id").dtypes if kind.startswith("array")]
     got = {r.claim_id: (r.candidates, r.duplicate_of_claim_id) for r in linkage.duplicate_linkage(claims).collect()}
     assert got == {f"c{n:02}": (min(n, 7), f"c{max(0, n - 7):02}" if n else None) for n in range(40)}
+
+
+def test_near_copies_are_paired_last(spark, capsys):
+    # Invented narratives: two groups of near copies, each text several times.
+    texts = [f"{kind} along the whole strip edge near the winding core, please credit the lot {n}" for kind in ("Rust", "Dents") for n in (1, 2)]
+    rows = [(f"c{n:02}", texts[n % 4]) for n in range(24)] + [("x", "?!"), ("y", "?!"), ("z", None)]
+    pairs = linkage.near_duplicate_pairs(spark.createDataFrame(rows, "claim_id string, defect_narrative string"))
+    found = [(r.claim_id_a, r.claim_id_b, r.similarity == 1) for r in pairs.collect()]
+    same = lambda a, b: a % 4 == b % 4
+    assert sorted(found) == [(f"c{a:02}", f"c{b:02}", same(a, b)) for a in range(24) for b in range(a + 1, 24) if a % 4 // 2 == b % 4 // 2]
+    capsys.readouterr()
+    pairs.explain(True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].strip().splitlines()
+    assert optimized[0].startswith("Project") and "Join Inner" in optimized[1]
