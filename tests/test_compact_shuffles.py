@@ -1,8 +1,11 @@
-"""Linkage and near copies move little data and still find everything."""
+"""Linkage, near copies and dense search move little data and still find everything."""
 
 import datetime
+import random
 
-from claimlake.operators import linkage
+import numpy as np
+
+from claimlake.operators import cells, linkage
 
 CLAIM = "claim_id string, coil_id string, claim_date date, defect_code string, claimed_tonnage double, claimed_freight decimal(18,2), defect_narrative string"
 
@@ -28,3 +31,20 @@ def test_near_copies_are_paired_last(spark, capsys):
     pairs.explain(True)
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].strip().splitlines()
     assert optimized[0].startswith("Project") and "Join Inner" in optimized[1]
+
+
+def test_nearest_in_cells_equals_brute_force(spark, monkeypatch):
+    for name, value in (("CELL", 20), ("BLOCK", 30), ("CROWD", 25), ("AT_ONCE", 100)):
+        monkeypatch.setattr(cells, name, value)
+    monkeypatch.setattr(cells, "PROBED_SHARE", 1)
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(200, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(random.Random(n).randrange(2), n, point.tolist()) for n, point in enumerate(points)]
+    queries, vectors = (spark.createDataFrame(x, "scope long, id long, embedding array<double>") for x in (rows[:60], rows))
+    got = {}
+    for r in cells.nearest_in_cells(queries, vectors, 5).collect():
+        got.setdefault(r.qid, set()).add(r.pid)
+    for scope, n, _ in rows[:60]:
+        others = [i for s, i, _ in rows if s == scope]
+        assert got[n] == set(sorted(others, key=lambda i: -points[i] @ points[n])[:5])
