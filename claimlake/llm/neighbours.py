@@ -122,7 +122,8 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, tables: int, probes:
         held = keep_nearest(held, k)
         yield pa.RecordBatch.from_arrays([pa.array(held[c].copy()) for c in kind.names], names=kind.names)
 
-    pairs = _packed(queries, tables, probes, "q").join(_packed(vectors, tables, 1, "v"), ["size", "place"])
+    # Packing multiplies the queries, which Spark doesn't foresee: it would gather them all on the driver to broadcast them.
+    pairs = _packed(queries, tables, probes, "q").join(_packed(vectors, tables, 1, "v").hint("merge"), ["size", "place"])
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.mapInArrow(compare, FOUND).distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
@@ -160,5 +161,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5) -> DataFra
     found = _search(queries, usable, k, TABLES, PROBES).checkpoint()
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = queries.join(full, "vec_id", "left_anti")
+    if short.isEmpty():
+        return found.select("query_id", "rank", "vec_id", "score")
     exact = _search(short, usable, k, 1, 1 << 30)
     return found.join(full.toDF("query_id"), "query_id", "left_semi").union(exact).select("query_id", "rank", "vec_id", "score")

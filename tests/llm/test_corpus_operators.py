@@ -154,6 +154,14 @@ def test_nearest_neighbours_reach_recall_and_break_ties(spark):
     assert {r.vec_id for r in few.collect()} == {1, 2}
 
 
+def test_packed_queries_stay_off_the_driver(spark):
+    vectors = spark.range(300).selectExpr("id vec_id", "transform(sequence(1, 8), x -> double(hash(id, x) % 97)) embedding")
+    found = neighbours._search(vectors.where("vec_id % 20 = 0").hint("rebalance"), vectors, 5, 4, 8)
+    assert found.select("query_id").distinct().count() == 15
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_vectors_push_out_no_neighbours(spark):
     # Vector 1 is nearest to vector 0 and has twenty rows.
     rows = [(i, [1.0, i / 100]) for i in [0, *[1] * 20, 2, 3, 4, 5, 6]]
