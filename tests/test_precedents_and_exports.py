@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,25 @@ def test_keyword_search_equals_brute_force(spark, monkeypatch):
     assert got == expected
 
 
+def test_questions_with_the_same_common_words_share_their_scores():
+    rng = np.random.default_rng(6)
+    # Token 0 to 5 are common; each of the others is in few rows.
+    texts = [[*rng.integers(0, 6, 4), *rng.integers(6, 60, n % 3)] for n in range(300)]
+    coils, mean = rng.integers(0, 5, 300), sum(map(len, texts)) / 300
+    block = keywords.Block(pa.array([[int(t) for t in x] for x in texts], pa.list_(pa.int64())), coils, set(range(6)), mean, 3)
+    assert len(block.kinds) < 250
+    shared = [(1, 0.5), (4, 0.25)]
+    scores, near = block.best_by_common(shared)
+    for rarer in ([], [(7, 4.0)], [(8, 3.0), (9, 0.1), (99, 2.0)]):
+        def score(text):
+            return sum(r * text.count(t) * 2.2 / (text.count(t) + 1.2 * (0.25 + 0.75 * len(text) / mean)) for t, r in shared + rarer)
+
+        every = sorted((-round(score(text), 6), row) for row, text in enumerate(texts) if score(text))
+        for own in range(5):
+            rows, points = block.search(rarer, scores, near, own)
+            assert [(-p / 1e6, r) for r, p in zip(rows, points)] == [x for x in every if coils[x[1]] != own][:3]
+
+
 def test_settlement_is_rounded_once(spark):
     # 24421.82499951 has to become 24421.82; rounded to six digits first, it would become 24421.83.
     claim = spark.sql("select cast(10.916 as decimal(12,3)) t, cast(2629.47 as decimal(18,2)) price, 0.850837D factor")
