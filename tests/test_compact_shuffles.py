@@ -5,7 +5,8 @@ import random
 
 import numpy as np
 
-from claimlake.operators import cells, linkage
+from claimlake.operators import cells, dims, linkage
+from claimlake.sources.tables import schema_of
 
 CLAIM = "claim_id string, coil_id string, claim_date date, defect_code string, claimed_tonnage double, claimed_freight decimal(18,2), defect_narrative string"
 
@@ -48,3 +49,13 @@ def test_nearest_in_cells_equals_brute_force(spark, monkeypatch):
     for scope, n, _ in rows[:60]:
         others = [i for s, i, _ in rows if s == scope]
         assert got[n] == set(sorted(others, key=lambda i: -points[i] @ points[n])[:5])
+
+
+def test_latest_coils_are_shuffled_once_each(spark):
+    # Made-up coils: two rows tie on both dates, and one has a later production date.
+    rows = [{"coil_id": "k", "ship_date": datetime.date(2020, 1, 2), "prod_date": datetime.date(2020, 1, day), "heat_no": heat} for day, heat in ((1, "b"), (1, "c"), (2, "a"))]
+    coils = spark.createDataFrame(rows[:2] + [{**r, "coil_id": "m"} for r in rows], schema_of("heats_coils"))
+    for latest, heats in ((dims.coils_latest_by_ship, {"k": "c", "m": "a"}), (dims.coils_latest_upsert, {"k": "c", "m": "c"})):
+        assert {r.coil_id: r.heat_no for r in latest(coils).collect()} == heats
+        plan = latest(coils)._jdf.queryExecution().executedPlan().toString()
+        assert [line.count("struct(") for line in plan.splitlines() if "partial_max" in line] == [1]
