@@ -41,10 +41,10 @@ def nightly_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     publish("adjudications_history", cdc.adjudications_history(adj_changes))
     claims = spark.read.parquet(f"{out}/claims_history").filter(F.col("__END_AT").isNull()).drop("__START_AT", "__END_AT")
     adjs = spark.read.parquet(f"{out}/adjudications_history").filter(F.col("__END_AT").isNull()).drop("__START_AT", "__END_AT")
-    coils_upsert = dims.coils_latest_upsert(raw("heats_coils"))
+    heats = dims.latest_landed_heats(raw("heats_coils"))
     coils_ship = dims.coils_latest_by_ship(raw("heats_coils"))
     risk = publish(
-        "customer_heat_risk", graph.customer_heat_risk(claims, coils_upsert).withColumn("computed_at", F.current_timestamp())
+        "customer_heat_risk", graph.customer_heat_risk(claims, heats).withColumn("computed_at", F.current_timestamp())
     )
     corpus_in = retrieval.corpus_inputs(adjs, claims, coils_ship)
     corpus = KeyedTable(spark, f"{out}/prior_claims_corpus", "claim_id", tables.schema_of("prior_claims_corpus"))
