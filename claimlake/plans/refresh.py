@@ -42,22 +42,23 @@ def nightly_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     claims = spark.read.parquet(f"{out}/claims_history").filter(F.col("__END_AT").isNull()).drop("__START_AT", "__END_AT")
     adjs = spark.read.parquet(f"{out}/adjudications_history").filter(F.col("__END_AT").isNull()).drop("__START_AT", "__END_AT")
     heats = dims.latest_landed_heats(raw("heats_coils"))
-    coils_ship = dims.coils_latest_by_ship(raw("heats_coils"))
     risk = publish(
         "customer_heat_risk", graph.customer_heat_risk(claims, heats).withColumn("computed_at", F.current_timestamp())
     )
-    corpus_in = retrieval.corpus_inputs(adjs, claims, coils_ship)
+    coatings = dims.coils_latest_by_ship(raw("heats_coils"), ["coil_id", "grade", "coating_class"])
+    corpus_in = retrieval.corpus_inputs(adjs, claims, coatings)
     corpus = KeyedTable(spark, f"{out}/prior_claims_corpus", "claim_id", tables.schema_of("prior_claims_corpus"))
     embed = precedents.computed_vectors(retrieval.embed_udf)
     precedents.refresh_corpus(corpus, corpus_in, embed, "hashing-v1", run_path(spark, "corpus-changes"))
     results.append((len(results) + 1, "prior_claims_corpus", corpus.read().count()))
     publish("adjudications_replica", events.replica_apply(adj_changes, "adjudication_id").drop(*tables.CHANGE_COLUMNS))
     typed = dims.type_decision_records(raw("decision_records"))
+    coils = dims.coils_latest_by_ship(raw("heats_coils"), [column or name for name, column in fact.FROM_COIL.items()])
     f = publish(
         "adjudication_fact",
         fact.build_fact(
-            adjs, claims, coils_ship, dims.customers_dim(raw("customers"), validate=False),
-            dims.defect_codes_dim(raw("defect_codes")), dims.latest_decision_record(typed),
+            adjs, claims, coils, dims.customers_dim(raw("customers"), validate=False),
+            dims.defect_codes_dim(raw("defect_codes")), fact.records_for_fact(typed),
             dims.suppliers_dim(raw("suppliers")), risk.drop("computed_at"),
         ),
     )

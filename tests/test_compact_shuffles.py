@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from claimlake.operators import authority, cdc, cells, dims, graph, linkage
+from claimlake.operators import authority, cdc, cells, dims, fact, graph, linkage, retrieval
 from claimlake.sources.tables import schema_of
 
 CLAIM = "claim_id string, coil_id string, claim_date date, defect_code string, claimed_tonnage double, claimed_freight decimal(18,2), defect_narrative string"
@@ -120,3 +120,27 @@ def test_heat_risk_reads_only_heats_and_joins_coils_once(spark, no_broadcast):
     risk = graph.customer_heat_risk(claims, heats)
     assert sorted((r.customer_id, r.heat_no, r.cluster_id, r.cluster_size, r.n_customers, r.risk_score) for r in risk.collect()) == [("c", "h2", "1", 4, 2, 0.75), ("d", "h2", "1", 4, 2, 0.75)]
     assert sum("coil_id" in keys for keys in _shuffles(risk)) == 2
+
+
+@pytest.fixture
+def whole_plans(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    yield
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+def test_refresh_moves_only_what_the_corpus_and_the_fact_read(spark, whole_plans):
+    # Made-up coils: two rows tie on both dates and the first values, and one was shipped earlier.
+    day = lambda n: datetime.date(2020, 1, n)
+    landed = [("k", "h", "a", "x", 5, 1), ("k", "h", "a", "y", 4, 1), ("k", "z", "z", "z", 3, 9), ("m", None, "b", None, 3, 1)]
+    coils = spark.createDataFrame([dict(zip(("coil_id", "heat_no", "grade", "line"), row), ship_date=day(row[4] // 4 + 1), prod_date=day(row[5])) for row in landed], schema_of("heats_coils"))
+    whole = dims.coils_latest_by_ship(coils)
+    for columns in (["coil_id", "grade"], ["line", "coil_id"], ["coil_id", "prod_date", "heat_no"], dims.COIL_COLUMNS):
+        assert sorted(dims.coils_latest_by_ship(coils, columns).collect(), key=str) == sorted(whole.select(*columns).collect(), key=str)
+    few = dims.coils_latest_by_ship(coils, ["coil_id", "grade"])
+    decisions = spark.createDataFrame([], schema_of("adjudication_changes"))
+    corpus = retrieval.corpus_inputs(decisions, spark.createDataFrame([], CLAIM), whole)
+    records = fact.records_for_fact(dims.type_decision_records(spark.createDataFrame([], schema_of("decision_records"))))
+    for moved, unread in ((few, "unit_price"), (corpus, "rationale"), (records, "claim_input")):
+        plan = moved._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Aggregate" in line and unread in line]
